@@ -31,6 +31,7 @@ def tier_lists(
     keys: tuple[str, ...] | list[str] = CASCADE_KEYS,
     row_id: str | Column = "id",
     payload: list[str] | None = None,
+    key_columns: dict[str, str] | None = None,
 ) -> DataFrame:
     """Each row's list from each key column's model.
 
@@ -38,15 +39,24 @@ def tier_lists(
     the model list for ``keys[i - 1]``, NULL when the key is NULL, NaN or unseen.
     ``row_id`` must be unique per row; pass ``F.monotonically_increasing_id()`` for rows
     without one (it is assigned once, in the same projection that unpivots the row).
+    ``key_columns`` maps a model's key name to the row column holding it, when they differ.
     """
     payload = list(payload or [])
     rid = F.col(row_id) if isinstance(row_id, str) else row_id
-    return _tier_lists(rows, models, list(keys), rid, payload)
+    source = {k: (key_columns or {}).get(k, k) for k in keys}
+    return _tier_lists(rows, models, list(keys), rid, payload, source)
 
 
-def _tier_lists(rows: DataFrame, models: DataFrame, keys: list[str], rid: Column, payload: list[str]) -> DataFrame:
-    cols = list(dict.fromkeys(list(keys) + payload))
-    tagged = rows.select(rid.alias("_rid"), *[F.col(c) for c in cols])
+def _tier_lists(
+    rows: DataFrame,
+    models: DataFrame,
+    keys: list[str],
+    rid: Column,
+    payload: list[str],
+    source: dict[str, str],
+) -> DataFrame:
+    key_cols = [F.col(source[k]).cast("double").alias(f"_key_{i}") for i, k in enumerate(keys, start=1)]
+    tagged = rows.select(rid.alias("_rid"), *key_cols, *[F.col(c) for c in payload])
     payload_struct = F.struct(*[F.col(p) for p in payload]) if payload else None
     entries = [
         F.struct(
@@ -56,7 +66,7 @@ def _tier_lists(rows: DataFrame, models: DataFrame, keys: list[str], rid: Column
         )
     ]
     for i, key in enumerate(keys, start=1):
-        k = F.col(key).cast("double")
+        k = F.col(f"_key_{i}")
         entries.append(
             F.struct(
                 F.lit(i).alias("tier"),
