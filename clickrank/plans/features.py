@@ -118,31 +118,26 @@ def rank_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     return train.select(*cols).unionByName(test.select(*cols))
 
 
-def matrices(
-    spark: SparkSession,
-    data_dir: str,
-    log: DataFrame,
-    train_rows: DataFrame,
-    test_rows: DataFrame,
-    models: DataFrame,
-) -> tuple[DataFrame, DataFrame]:
-    """Train and test feature matrices: split, id, label and 186 features."""
-    slots = vocabulary_slots(spark, data_dir)
-    train = features.feature_matrix(
-        _tag(train_rows, "train", None, "hotel_cluster").withColumn("label", F.col("hotel_cluster")),
+def train_matrix_rows(spark: SparkSession, data_dir: str, rows: DataFrame, models: DataFrame) -> DataFrame:
+    """split ``train``, id NULL, label and 186 features for labelled rows."""
+    return features.feature_matrix(
+        _tag(rows, "train", None, "hotel_cluster").withColumn("label", F.col("hotel_cluster")),
         models,
-        slots,
+        vocabulary_slots(spark, data_dir),
         ["split", "id", "label"],
         F.monotonically_increasing_id(),
     )
-    test = features.feature_matrix(
-        _tag(test_rows, "test", "id", None).withColumn("label", F.lit(None).cast("int")),
+
+
+def test_matrix_rows(spark: SparkSession, data_dir: str, rows: DataFrame, models: DataFrame) -> DataFrame:
+    """split ``test``, request id, label NULL and 186 features for requests."""
+    return features.feature_matrix(
+        _tag(rows, "test", "id", None).withColumn("label", F.lit(None).cast("int")),
         models,
-        slots,
+        vocabulary_slots(spark, data_dir),
         ["split", "id", "label"],
         "id",
     )
-    return train, test
 
 
 def labelled_bookings(log: DataFrame) -> DataFrame:
@@ -157,7 +152,8 @@ def training_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = No
     root = config.job_root(spark, data_dir, out_dir)
     log = read_log(spark, data_dir)
     models = saved_models(spark, log, root, K, FEATURE_CLICK_WEIGHT)
-    train, test = matrices(spark, data_dir, log, labelled_bookings(log), read_requests(spark, data_dir), models)
+    train = train_matrix_rows(spark, data_dir, labelled_bookings(log), models)
+    test = test_matrix_rows(spark, data_dir, read_requests(spark, data_dir), models)
     train = store.publish_table(spark, train, "train_matrix", root)
     test = store.publish_table(spark, test, "test_matrix", root)
     return train.unionByName(test)
