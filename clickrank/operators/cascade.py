@@ -148,6 +148,30 @@ def backfill_missing(
     return tiers.select(F.col("_rid").alias(id_col), lists.fill_missing("tier_1", "tier_2").alias("items"))
 
 
+def fill_tiers(
+    rows: DataFrame,
+    models: DataFrame,
+    k: int = K,
+    keys: tuple[str, ...] | list[str] = CASCADE_KEYS,
+    id_col: str = "id",
+) -> DataFrame:
+    """How many rows each cascade tier completes: ``filled_by`` and ``requests``.
+
+    ``filled_by`` names the key whose model brought the row's list to ``k`` items, or
+    ``short`` when all models together give fewer, or ``no_match`` when none matches.
+    """
+    tiers = tier_lists(rows, models, keys, id_col)
+    sizes = [F.coalesce(F.size(f"tier_{i}"), F.lit(0)) for i in range(1, len(keys) + 1)]
+    total = F.lit(0)
+    outcome = None
+    for key, size in zip(keys, sizes):
+        total = total + size
+        step = F.when(total >= k, F.lit(key))
+        outcome = step if outcome is None else F.coalesce(outcome, step)
+    outcome = F.coalesce(outcome, F.when(total > 0, F.lit("short")), F.lit("no_match"))
+    return tiers.groupBy(outcome.alias("filled_by")).agg(F.count(F.lit(1)).alias("requests"))
+
+
 def wide_lookup(
     rows: DataFrame,
     models: DataFrame,

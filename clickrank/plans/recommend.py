@@ -97,6 +97,15 @@ def cascade_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return cascade.cascade_recommend(requests, _models(spark, data_dir), K)
 
 
+def cascade_fill_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per cascade tier that completes their five-cluster list (or short / no match).
+
+    Shows how much each fallback model contributes, e.g. when choosing keys or k.
+    """
+    requests = read_requests(spark, data_dir)
+    return cascade.fill_tiers(requests, _models(spark, data_dir), K)
+
+
 def popularity_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole job: fit or reuse the four saved models, answer every request, write the CSV.
 

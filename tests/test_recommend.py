@@ -16,6 +16,7 @@ JOBS = [
     "backfill_missing",
     "cascade_recommend",
     "popularity_submission",
+    "cascade_fill_tiers",
 ]
 
 
