@@ -19,7 +19,7 @@ def classify_rows(raw: DataFrame, event_col: str = "date_time") -> DataFrame:
     """Parse the time columns and tag each row ``typed`` or ``quarantine`` with a reason.
 
     The result holds every input row once, with typed time columns under their own names,
-    the original texts in ``raw_<name>`` (kept only on quarantined rows, where they are the
+    the input texts in ``raw_<name>`` (kept only on quarantined rows, where they are the
     row's content), and ``outcome`` and ``reason``. Stay dates that do not parse become NULL
     without quarantining their row; only an unusable event time does.
     """

@@ -2,9 +2,9 @@
 the 186-feature training matrix, and top-k classes from a score vector.
 
 Train rows are the labelled log's bookings, test rows the requests. Rank features use
-popularity models at click weight 0.05. As in the original pipeline, train rows are ranked
-by models fitted on the same rows; holdout evaluation (see :mod:`clickrank.plans.models`)
-uses only earlier rows instead.
+popularity models at click weight 0.05. Train rows are ranked by models fitted on the same
+rows, so their rank features can reveal the label; holdout evaluation (see
+:mod:`clickrank.plans.models`) ranks by models fitted on earlier rows only.
 """
 
 from __future__ import annotations

@@ -98,7 +98,10 @@ def export_unified_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = unified.select(
         timeparse.epoch_millis(timeparse.parse_event_time("date_time")).alias("data_time_ts"), "*"
     )
-    path = files.export_delimited(out, f"{root}/exports/unified_log", [F.asc_nulls_last("date_time")])
+    # Rows with equal event-time text may come in any order; a hash of the whole row breaks
+    # the tie so the range partitioner can spread a heavily repeated time (or NULL) over tasks.
+    order = [F.asc_nulls_last("date_time"), F.xxhash64(*[F.col(c) for c in schemas.UNIFIED_NAMES])]
+    path = files.export_delimited(out, f"{root}/exports/unified_log", order)
     schema = T.StructType(
         [T.StructField("data_time_ts", T.LongType())] + [T.StructField(n, t) for n, t in schemas.UNIFIED_COLUMNS]
     )

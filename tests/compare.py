@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with DuckDB running the job's reference SQL."""
+"""Helpers that compare a Spark result with DuckDB running the job's SQL statement."""
 
 from __future__ import annotations
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrank.functions import lists, onehot, timefeatures, timeparse
-from clickrank.plans import features, reference_sql
+from clickrank.plans import features, job_sql
 
 from compare import assert_same_rows
 
@@ -20,14 +20,14 @@ JOBS = [
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_matches_reference_sql(spark, sf01, name):
+def test_matches_sql(spark, sf01, name):
     df = getattr(features, name)(spark, sf01)
-    assert assert_same_rows(df, reference_sql(name), sf01) > 0
+    assert assert_same_rows(df, job_sql(name), sf01) > 0
 
 
 @pytest.mark.parametrize("name", ["time_features", "baseline_feature_table", "topk_classes"])
 def test_odd_tables(spark, odd_dir, name):
-    assert_same_rows(getattr(features, name)(spark, odd_dir), reference_sql(name), odd_dir)
+    assert_same_rows(getattr(features, name)(spark, odd_dir), job_sql(name), odd_dir)
 
 
 def test_time_feature_cases(spark):

@@ -3,9 +3,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from clickrank import schemas
 from clickrank.functions import timeparse
 from clickrank.operators import prepare as ops
-from clickrank.plans import prepare, reference_sql
+from clickrank.plans import prepare, job_sql
 
 from compare import assert_same_rows, duckdb_rows
 
@@ -22,15 +23,15 @@ JOBS = [
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_matches_reference_sql(spark, sf01, name):
+def test_matches_sql(spark, sf01, name):
     df = getattr(prepare, name)(spark, sf01)
-    assert assert_same_rows(df, reference_sql(name), sf01) > 0
+    assert assert_same_rows(df, job_sql(name), sf01) > 0
 
 
 @pytest.mark.parametrize("name", ["ingest_search_log", "union_splits", "export_unified_log"])
 def test_odd_tables(spark, odd_dir, name):
     df = getattr(prepare, name)(spark, odd_dir)
-    assert_same_rows(df, reference_sql(name), odd_dir)
+    assert_same_rows(df, job_sql(name), odd_dir)
 
 
 def test_strict_parsing(spark):
@@ -86,19 +87,13 @@ def test_request_ingest_keeps_every_id(spark, odd_dir, scratch):
 
 
 def test_union_collapses_identical_train_rows(spark):
-    cols = ops.align_train  # layout helper under test
-    log_cols = [n for n, _ in __import__("clickrank.schemas", fromlist=["LOG_COLUMNS"]).LOG_COLUMNS]
-    base = {n: None for n in log_cols}
+    base = {n: None for n in schemas.LOG_NAMES}
     base.update(date_time="2014-01-02 10:00:00", is_booking=0, hotel_cluster=3)
     booked = dict(base, is_booking=1)
-    log = spark.createDataFrame([tuple(base.values()), tuple(base.values()), tuple(booked.values())],
-                                 __import__("clickrank.schemas", fromlist=["LOG_SCHEMA"]).LOG_SCHEMA)
-    req_cols = [n for n in log_cols if n not in ("is_booking", "cnt", "hotel_cluster")]
-    r = {n: base[n] for n in req_cols}
-    requests = spark.createDataFrame([(1, *r.values()), (2, *r.values())],
-                                     __import__("clickrank.schemas", fromlist=["REQUEST_SCHEMA"]).REQUEST_SCHEMA)
+    log = spark.createDataFrame([tuple(base.values()), tuple(base.values()), tuple(booked.values())], schemas.LOG_SCHEMA)
+    request = tuple(base[n] for n in schemas.REQUEST_NAMES[1:])
+    requests = spark.createDataFrame([(1, *request), (2, *request)], schemas.REQUEST_SCHEMA)
     unified = ops.union_splits(log, requests)
-    assert cols is not None
     counts = unified.groupBy().agg(
         F.count_if(F.col("is_booking") == 0).alias("clicks"),
         F.count_if(F.col("is_booking") == 1).alias("bookings"),

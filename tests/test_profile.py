@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrank.operators import profile as ops
-from clickrank.plans import profile, reference_sql
+from clickrank.plans import profile, job_sql
 
 from compare import assert_same_rows
 
@@ -19,14 +19,14 @@ JOBS = [
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_matches_reference_sql(spark, sf01, name):
+def test_matches_sql(spark, sf01, name):
     df = getattr(profile, name)(spark, sf01)
-    assert assert_same_rows(df, reference_sql(name), sf01) > 0
+    assert assert_same_rows(df, job_sql(name), sf01) > 0
 
 
 @pytest.mark.parametrize("name", ["profile_categoricals", "numeric_profile", "split_totals"])
 def test_odd_tables(spark, odd_dir, name):
-    assert_same_rows(getattr(profile, name)(spark, odd_dir), reference_sql(name), odd_dir)
+    assert_same_rows(getattr(profile, name)(spark, odd_dir), job_sql(name), odd_dir)
 
 
 def test_share_example(spark):

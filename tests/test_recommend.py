@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions import lists
 from clickrank.operators import cascade, popularity
-from clickrank.plans import recommend, reference_sql
+from clickrank.plans import recommend, job_sql
 
 from compare import assert_same_rows
 
@@ -21,15 +21,15 @@ JOBS = [
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_matches_reference_sql(spark, sf01, name):
+def test_matches_sql(spark, sf01, name):
     df = getattr(recommend, name)(spark, sf01)
-    assert assert_same_rows(df, reference_sql(name), sf01) > 0
+    assert assert_same_rows(df, job_sql(name), sf01) > 0
 
 
 @pytest.mark.parametrize("name", ["cascade_recommend", "fit_popularity_models"])
 def test_odd_tables(spark, odd_dir, name):
     df = getattr(recommend, name)(spark, odd_dir)
-    assert_same_rows(df, reference_sql(name), odd_dir)
+    assert_same_rows(df, job_sql(name), odd_dir)
 
 
 def _events(spark, rows):

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from clickrank.plans import reference_sql
+from clickrank.plans import job_sql
 from clickrank.streaming import jobs
 
 from compare import assert_same_rows, normalized
@@ -19,15 +19,7 @@ STREAMS = {
 def test_single_file_stream_matches_sql(spark, sf01, scratch, name):
     _, fn = STREAMS[name]
     df = fn(spark, sf01, out_dir=f"{scratch}/stream-one-{name}")
-    assert assert_same_rows(df, reference_sql(name), sf01) > 0
-
-
-def _split(spark, src_file: str, dest: str, parts: int, seed: int):
-    """Write the table as ``parts`` files in shuffled order, appended to ``dest``."""
-    df = spark.read.parquet(src_file)
-    df.orderBy(__import__("pyspark.sql.functions", fromlist=["rand"]).rand(seed)).repartition(parts).write.mode(
-        "append"
-    ).parquet(dest)
+    assert assert_same_rows(df, job_sql(name), sf01) > 0
 
 
 @pytest.mark.parametrize("name", sorted(STREAMS))
@@ -46,5 +38,5 @@ def test_restart_neither_loses_nor_repeats(spark, odd_dir, scratch, name):
     # A rerun with nothing new changes nothing.
     again = fn(spark, odd_dir, **kwargs)
     assert normalized(again.collect()) == normalized(result.collect())
-    assert_same_rows(result, reference_sql(name), odd_dir)
+    assert_same_rows(result, job_sql(name), odd_dir)
     assert os.path.isdir(src)

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from clickrank import config
 from clickrank.operators import cascade, popularity, prepare
-from clickrank.plans import reference_sql, tuning
+from clickrank.plans import job_sql, tuning
 from clickrank.plans.recommend import model_entry
 from clickrank.sources import store
 
@@ -13,14 +13,14 @@ JOBS = ["holdout_map_at_k", "parameter_sweep", "sweep_map_evaluation", "resume_p
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_matches_reference_sql(spark, sf01, name):
+def test_matches_sql(spark, sf01, name):
     df = getattr(tuning, name)(spark, sf01)
-    assert assert_same_rows(df, reference_sql(name), sf01) > 0
+    assert assert_same_rows(df, job_sql(name), sf01) > 0
 
 
 @pytest.mark.parametrize("name", ["holdout_map_at_k", "sweep_map_evaluation"])
 def test_odd_tables(spark, odd_dir, name):
-    assert_same_rows(getattr(tuning, name)(spark, odd_dir), reference_sql(name), odd_dir)
+    assert_same_rows(getattr(tuning, name)(spark, odd_dir), job_sql(name), odd_dir)
 
 
 def test_each_setting_equals_a_separate_run(spark, sf001):
@@ -58,4 +58,4 @@ def test_resume_after_partial_run(spark, sf001, scratch):
     assert result.count() == result.select("grid_id", "key_name", "key_value").distinct().count()
     again = tuning.resume_popularity_fit(spark, sf001, out_dir=out)
     assert sorted(again.collect()) == sorted(result.collect())
-    assert_same_rows(result, reference_sql("resume_popularity_fit"), sf001)
+    assert_same_rows(result, job_sql("resume_popularity_fit"), sf001)
