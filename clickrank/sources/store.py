@@ -46,11 +46,14 @@ def list_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     return sorted(names)
 
 
-def committed_attempt(spark: SparkSession, entry: str) -> str | None:
-    """Path of the first committed attempt of a store entry, or None."""
+def committed_attempt(spark: SparkSession, entry: str, marker: str = SUCCESS) -> str | None:
+    """Path of the first committed attempt of a store entry, or None.
+
+    ``marker`` is the file, relative to the attempt, whose presence commits it.
+    """
     for name in list_dirs(spark, entry, "attempt="):
         candidate = f"{entry}/{name}"
-        if exists(spark, f"{candidate}/{SUCCESS}"):
+        if exists(spark, f"{candidate}/{marker}"):
             return candidate
     return None
 
