@@ -28,7 +28,7 @@ from clickrank.llm.suffixes import equal_prefixes
 from clickrank.llm.tokens import mix, powers, raw_bytes, slices
 
 MATCH_BYTES = 50
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Bytes of passages whose suffixes are sorted at a time.
 SORT_BYTES = 1 << 20
 _ANCHOR_BYTES = 20
@@ -206,7 +206,7 @@ def remove_repeats(docs: DataFrame, size: int = MATCH_BYTES) -> DataFrame:
                     anchors[i:j].tobytes(),
                     block.run_ids[firsts[i:j]].tobytes(),
                     counts[i:j].astype(np.int32).tobytes(),
-                    block.data[_spread(starts[i:j], counts[i:j] + size - 1)].tobytes(),
+                    pa.compress(block.data[_spread(starts[i:j], counts[i:j] + size - 1)].tobytes(), "zstd", asbytes=True),
                 )
                 for b, (i, j) in enumerate(zip(cuts, cuts[1:]))
                 if i < j
@@ -215,6 +215,9 @@ def remove_repeats(docs: DataFrame, size: int = MATCH_BYTES) -> DataFrame:
 
     def find_repeats(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
+        for r in rows:
+            length = int((np.frombuffer(r["counts"], np.int32).astype(np.int64) + size - 1).sum())
+            r["passages"] = pa.decompress(r["passages"], length, "zstd", asbytes=True)
         anchors, ids, counts, data = (
             np.concatenate([np.frombuffer(r[name], kind) for r in rows])
             for name, kind in (("anchors", np.uint64), ("first_ids", np.int64), ("counts", np.int32), ("passages", np.uint8))
