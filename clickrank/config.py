@@ -14,6 +14,7 @@ import re
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Recommendation list length and click weights used by the popularity jobs.
 K = 5
@@ -90,11 +91,10 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     return ckpt.rstrip("/") + "/clickrank"
 
 
-def job_root(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
-    """Output folder for jobs over the tables in ``data_dir``.
+def input_root(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Output folder for everything made from the tables in ``data_dir``, now or later.
 
-    Saved models and tables depend on their input, so each input folder gets its own
-    sub-folder, named by its last path part and a hash of the whole path.
+    Named by the folder's last path part and a hash of the whole path.
     """
     clean = data_dir.rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", clean.rsplit("/", 1)[-1]) or "data"
@@ -102,6 +102,22 @@ def job_root(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return f"{output_root(spark, out_dir)}/input={tag}-{digest}"
 
 
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """A hash of the input files' names, sizes and modification times; their content isn't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    listed = files.load(data_dir.rstrip("/") + "/*").select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+    return format((listed.agg(F.bit_xor("h")).first()[0] or 0) % (1 << 64), "016x")
+
+
+def job_root(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Output folder for results that hold for the present content of ``data_dir`` only.
+
+    Saved models and tables are found again while the input files stay the same; any new or
+    changed file leads to another folder.
+    """
+    return f"{input_root(spark, data_dir, out_dir)}/version={input_version(spark, data_dir)}"
+
+
 def new_run_id() -> str:
     """A sortable, unique name for one run's output folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")

@@ -57,15 +57,16 @@ def rank_features(items: str | Column, n_classes: int = 100) -> Column:
 
     Items absent from the list, and every item of a NULL list, get 100.
     """
-    items = _col(items)
-    rev = F.reverse(items)
-    size = F.size(items)
 
-    def rank(i: Column) -> Column:
-        p = F.array_position(rev, i)
-        return F.when(items.isNull() | (p == 0), F.lit(ABSENT_RANK)).otherwise(size + 1 - p).cast("int")
+    def ranks(held: Column) -> Column:
+        def rank(i: Column) -> Column:
+            p = F.array_position(F.reverse(held), i)
+            return F.when(held.isNull() | (p == 0), F.lit(ABSENT_RANK)).otherwise(F.size(held) + 1 - p).cast("int")
 
-    return F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)), rank)
+        return F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)), rank)
+
+    # As a lambda's argument the list is worked out once per row, not once per class.
+    return F.transform(F.array(_col(items)), ranks)[0]
 
 
 def list_to_text(items: str | Column) -> Column:

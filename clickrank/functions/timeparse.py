@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Known bad check-in literal in the source export and the date it stands for.
 CHECKIN_REPAIRS = {"2161-10-00": "2016-01-20"}
@@ -80,11 +80,6 @@ def date_from_parts(year: str | Column, month: str | Column, day: str | Column)
     return F.make_date(_col(year), _col(month), _col(day))
 
 
-def weekday_name(d: str | Column) -> Column:
-    """Three-letter English day name, ``Mon`` to ``Sun``."""
-    return F.date_format(_col(d), "EEE")
-
-
 def parse_time_columns(df, event_col: str = "date_time", ci_col: str = "srch_ci", co_col: str = "srch_co"):
     """Replace the three text time columns of ``df`` by typed ones, in place."""
     return df.withColumns(

@@ -184,11 +184,15 @@ def wide_lookup(
     out = rows
     for i, key in enumerate(keys, start=1):
         model = models.where(F.col("key_name") == F.lit(key)).select(
-            F.col("key_value").alias(f"_key_{i}"), F.col("items").alias(f"tier_{i}")
+            F.col("key_value").alias(f"_key_{i}"), F.lit(0).cast("long").alias(f"_spread_{i}"), F.col("items").alias(f"tier_{i}")
         )
         k = F.col(key).cast("double")
-        out = out.withColumn(f"_probe_{i}", F.when(valid_key(k), k))
-        out = out.join(model, F.col(f"_probe_{i}") == F.col(f"_key_{i}"), "left").drop(f"_probe_{i}", f"_key_{i}")
+        # Rows without a key match nothing; a hash of the row, never 0, spreads them over the tasks.
+        probe = F.coalesce(F.when(valid_key(k), k), F.lit(0.0))
+        spread = F.when(valid_key(k), F.lit(0)).otherwise(F.xxhash64(*rows.columns).bitwiseOR(F.lit(1)))
+        out = out.withColumns({f"_probe_{i}": probe, f"_row_{i}": spread})
+        found = (F.col(f"_probe_{i}") == F.col(f"_key_{i}")) & (F.col(f"_row_{i}") == F.col(f"_spread_{i}"))
+        out = out.join(model, found, "left").drop(f"_probe_{i}", f"_key_{i}", f"_row_{i}", f"_spread_{i}")
     return out
 
 

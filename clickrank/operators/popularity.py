@@ -97,8 +97,3 @@ def fit_models(
 ) -> DataFrame:
     """Popularity models for every key column: ``(key_name, key_value, items)``."""
     return collapse(top_k(pair_relevance(log, click_weight, keys, item), k))
-
-
-def model_for(models: DataFrame, key: str) -> DataFrame:
-    """One key column's model as ``(key, items)`` with the key in its own name (double)."""
-    return models.where(F.col("key_name") == F.lit(key)).select(F.col("key_value").alias(key), "items")

@@ -128,15 +128,3 @@ def filter_period(log: DataFrame, period: str, event_col: str = "date_time") ->
     if start is None and end is None:
         return log
     return log.where(period_condition(timeparse.parse_event_time(event_col), start, end))
-
-
-def fill_missing(df: DataFrame, columns: list[str], value: float = -1) -> DataFrame:
-    """Replace NULL and NaN in ``columns`` by ``value``."""
-    def fill(c: str) -> Column:
-        col = F.col(c)
-        dtype = dict(df.dtypes)[c]
-        if dtype in ("double", "float"):
-            return F.when(col.isNull() | F.isnan(col), F.lit(value).cast(dtype)).otherwise(col)
-        return F.coalesce(col, F.lit(value).cast(dtype))
-
-    return df.withColumns({c: fill(c) for c in columns})

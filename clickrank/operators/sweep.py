@@ -19,8 +19,6 @@ from clickrank.operators import popularity
 from clickrank.operators.prepare import period_condition
 from clickrank.operators.popularity import valid_key
 
-MAX_SETTINGS = 10_000
-
 
 def periods_of(ts: Column, split: str = PERIOD_SPLIT) -> Column:
     """The training periods a row belongs to: its half (``2013``/``2014``) and ``all``.
@@ -72,9 +70,6 @@ def models_for_period(counts: DataFrame, period: str, click_weight: float, k: in
 
 def grid_ids(grid: DataFrame) -> list[int]:
     """The grid's setting ids (bounded metadata, brought to the driver once)."""
-    n = grid.count()
-    if n > MAX_SETTINGS:
-        raise ValueError(f"tuning grid has {n} settings; at most {MAX_SETTINGS} are supported")
     return sorted(r.grid_id for r in grid.select("grid_id").collect())
 
 

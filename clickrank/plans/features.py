@@ -168,7 +168,7 @@ def topk_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scores = features.destination_class_scores(prepare.filter_bookings(read_log(spark, data_dir)))
     requests = read_requests(spark, data_dir).select("id", "srch_destination_id")
-    zeros = F.array_repeat(F.lit(0.0), N_CLASSES)
     labels = F.sequence(F.lit(0), F.lit(N_CLASSES - 1))
-    joined = requests.join(scores, "srch_destination_id", "left")
-    return joined.select("id", lists.top_k_classes(F.coalesce("scores", zeros), labels, K).alias("items"))
+    best = scores.select("srch_destination_id", lists.top_k_classes("scores", labels, K).alias("best"))
+    joined = requests.join(best, "srch_destination_id", "left")
+    return joined.select("id", F.coalesce("best", F.slice(labels, 1, K)).alias("items"))

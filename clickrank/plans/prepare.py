@@ -20,23 +20,28 @@ from clickrank.sources.tables import read_log, read_requests
 UNIFIED_TABLE = "unified_log"
 
 
-def _ingest(spark: SparkSession, raw: DataFrame, name: str, root: str, partition_by: list[str]) -> DataFrame:
-    classified = prepare.classify_rows(raw)
-    return store.publish_table(spark, classified, name, root, partition_by=["outcome", *partition_by])
+def _ingest(
+    spark: SparkSession, raw: DataFrame, name: str, root: str, names: list[str], partition_by: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Write all rows once and publish the tables ``<name>_typed`` and ``<name>_quarantine`` over them."""
+    path = store.saved_rows(spark, prepare.classify_rows(raw), name, root, ["outcome", *partition_by])
+    texts = [f"raw_{n} AS {n}" if n in schemas.TIME_COLUMNS else n for n in names]
+    return (
+        store.publish_view(spark, f"{name}_typed", root, path, names, f"outcome = '{prepare.TYPED}'"),
+        store.publish_view(spark, f"{name}_quarantine", root, path, [*texts, "reason"], f"outcome = '{prepare.QUARANTINE}'"),
+    )
 
 
-def ingest_log_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+def ingest_log_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Ingest the labelled log; return (typed rows, quarantined rows with reason).
 
-    Saved as the table ``search_log_rows``, laid out by outcome and ``is_booking`` so
-    booking-only scans skip click files; a rerun re-points the table at the new run.
+    Saved as the tables ``search_log_typed`` and ``search_log_quarantine``; files are laid out by
+    outcome and ``is_booking`` so booking-only scans skip click files.
     """
     root = config.job_root(spark, data_dir, out_dir)
-    rows = _ingest(spark, read_log(spark, data_dir), "search_log_rows", root, ["is_booking"])
-    return (
-        prepare.typed_rows(rows, schemas.LOG_NAMES),
-        prepare.quarantined_rows(rows, schemas.LOG_NAMES),
-    )
+    return _ingest(spark, read_log(spark, data_dir), "search_log", root, schemas.LOG_NAMES, ["is_booking"])
 
 
 def ingest_search_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,14 +49,21 @@ def ingest_search_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest_log_tables(spark, data_dir, out_dir)[0]
 
 
+def ingest_csv_log(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """The typed labelled log from a headed CSV file or folder, whose columns may stand in any order.
+
+    An empty field is NULL and a quoted empty text is empty. Saved as ``search_log_csv_typed``
+    and ``search_log_csv_quarantine``.
+    """
+    root = f"{config.input_root(spark, path, out_dir)}/run={config.new_run_id()}"
+    rows = files.read_csv_typed(spark, path, schemas.LOG_COLUMNS)
+    return _ingest(spark, rows, "search_log_csv", root, schemas.LOG_NAMES, ["is_booking"])[0]
+
+
 def ingest_request_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Ingest the request log; return (typed requests, quarantined requests with reason)."""
     root = config.job_root(spark, data_dir, out_dir)
-    rows = _ingest(spark, read_requests(spark, data_dir), "search_requests_rows", root, [])
-    return (
-        prepare.typed_rows(rows, schemas.REQUEST_NAMES),
-        prepare.quarantined_rows(rows, schemas.REQUEST_NAMES),
-    )
+    return _ingest(spark, read_requests(spark, data_dir), "search_requests", root, schemas.REQUEST_NAMES, [])
 
 
 def ingest_search_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,7 +117,7 @@ def export_unified_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     schema = T.StructType(
         [T.StructField("data_time_ts", T.LongType())] + [T.StructField(n, t) for n, t in schemas.UNIFIED_COLUMNS]
     )
-    return files.read_delimited(spark, path, schema).orderBy(F.asc_nulls_last("date_time"))
+    return files.read_delimited(spark, path, schema).orderBy(*order)
 
 
 def filter_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,20 +125,8 @@ def filter_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.filter_bookings(read_log(spark, data_dir))
 
 
-def column_kind(name: str) -> str:
-    """Profiler role of a unified-log column, from its declared SQL type."""
-    if name in schemas.PROFILE_IGNORED:
-        return "ignored"
-    declared = schemas.DECLARED_SQL_TYPES[name]
-    if declared.startswith(("varchar", "char")):
-        return "categorical"
-    if declared in ("date", "timestamp"):
-        return "temporal"
-    return "numeric"
-
-
 def column_type_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unified-log column with its profiler role: categorical, numeric, temporal or ignored."""
     unified = prepare.align_schema(read_log(spark, data_dir), read_requests(spark, data_dir))
-    rows = [(name, column_kind(name)) for name in unified.columns]
+    rows = [(name, schemas.COLUMN_KINDS[name]) for name in unified.columns]
     return spark.createDataFrame(rows, "column_name string, kind string")

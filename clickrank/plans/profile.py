@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank import config
+from clickrank import config, schemas
 from clickrank.operators import prepare, profile
 from clickrank.plans import prepare as prepare_plans
 from clickrank.sources import store
@@ -18,7 +18,7 @@ from clickrank.sources.tables import read_log, read_requests
 
 
 def columns_of_kind(unified: DataFrame, kind: str) -> list[str]:
-    return [c for c in unified.columns if prepare_plans.column_kind(c) == kind]
+    return [c for c in unified.columns if schemas.COLUMN_KINDS[c] == kind]
 
 
 def _unified(spark: SparkSession, data_dir: str) -> DataFrame:

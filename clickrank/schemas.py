@@ -55,49 +55,37 @@ UNIFIED_NAMES = [n for n, _ in UNIFIED_COLUMNS]
 
 TIME_COLUMNS = ("date_time", "srch_ci", "srch_co")
 
-# Declared SQL types of the log's columns in its relational schema. The column profiler
-# classifies columns by these: character codes are categorical, dates temporal, numbers numeric.
-DECLARED_SQL_TYPES: dict[str, str] = {
-    "id": "bigint",
-    "split": "varchar(5)",
-    "date_time": "char(19)",
-    "site_name": "varchar(8)",
-    "posa_continent": "varchar(8)",
-    "user_location_country": "varchar(8)",
-    "user_location_region": "varchar(8)",
-    "user_location_city": "varchar(8)",
-    "orig_destination_distance": "double precision",
-    "user_id": "varchar(32)",
-    "is_mobile": "integer",
-    "is_package": "integer",
-    "channel": "varchar(8)",
-    "srch_ci": "date",
-    "srch_co": "date",
-    "srch_adults_cnt": "integer",
-    "srch_children_cnt": "integer",
-    "srch_rm_cnt": "integer",
-    "srch_destination_id": "integer",
-    "srch_destination_type_id": "varchar(8)",
-    "is_booking": "integer",
-    "cnt": "integer",
-    "hotel_continent": "varchar(8)",
-    "hotel_country": "varchar(8)",
-    "hotel_market": "integer",
-    "hotel_cluster": "integer",
+# What the column profiler does with each column of the unified log: codes are counted, dates
+# and numbers summarised; identity, outcome, label and codes with very many values are ignored.
+COLUMN_KINDS = {
+    "id": "ignored",
+    "split": "ignored",
+    "date_time": "ignored",
+    "site_name": "categorical",
+    "posa_continent": "categorical",
+    "user_location_country": "categorical",
+    "user_location_region": "categorical",
+    "user_location_city": "ignored",
+    "orig_destination_distance": "numeric",
+    "user_id": "ignored",
+    "is_mobile": "numeric",
+    "is_package": "numeric",
+    "channel": "categorical",
+    "srch_ci": "temporal",
+    "srch_co": "temporal",
+    "srch_adults_cnt": "numeric",
+    "srch_children_cnt": "numeric",
+    "srch_rm_cnt": "numeric",
+    "srch_destination_id": "numeric",
+    "srch_destination_type_id": "categorical",
+    "is_booking": "ignored",
+    "cnt": "numeric",
+    "hotel_continent": "categorical",
+    "hotel_country": "categorical",
+    "hotel_market": "numeric",
+    "hotel_cluster": "ignored",
 }
 
-# Columns the profiler never profiles: identity, split, event time, high-cardinality codes,
-# the outcome flag and the label.
-PROFILE_IGNORED = (
-    "id",
-    "split",
-    "date_time",
-    "user_location_city",
-    "user_id",
-    "is_booking",
-    "hotel_cluster",
-)
-
 
 def struct(columns: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in columns])

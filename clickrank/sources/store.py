@@ -7,13 +7,15 @@ where a reader looks, and nothing written before is ever deleted:
   sub-folders. An attempt counts once Spark's job commit has written its ``_SUCCESS``
   marker; readers take the first committed attempt, so a restart that finds one skips the
   work, and a restart after a stop simply writes a new attempt.
-* A *named table* is an external table in the session catalog whose location is the
-  newest run folder. Re-running a job re-points the name; earlier runs stay on storage
-  until an operator removes them.
+* A *named table* is a view in the session catalog over a store entry, in a schema of its
+  input folder. A run over changed input replaces the view in one step; earlier results stay
+  on storage until an operator removes them.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.config import new_run_id, output_root
@@ -33,6 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _path(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """Names of the sub-folders of ``path`` starting with ``prefix``, sorted."""
     fs, jpath = _path(spark, path)
@@ -81,6 +88,20 @@ def read_or_build(
     return spark.read.parquet(found)
 
 
+def table_name(root: str, name: str) -> str:
+    """Catalog name of a table saved under a job's output root; each input folder has its own schema."""
+    folder = re.search(r"/input=([^/]+)", root)
+    return f"{re.sub(r'[^A-Za-z0-9_]', '_', 'clickrank_' + (folder[1] if folder else 'shared')).lower()}.{name}"
+
+
+def publish_view(spark: SparkSession, name: str, root: str, path: str, columns: list[str] | None = None, where: str = "true") -> DataFrame:
+    """Let ``name`` stand for the Parquet rows at ``path``; readers see the old or the new rows, never neither."""
+    full = table_name(root, name)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {full.partition('.')[0]}")
+    spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT {', '.join(columns or ['*'])} FROM parquet.`{path}` WHERE {where}")
+    return spark.table(full)
+
+
 def publish_table(
     spark: SparkSession,
     df: DataFrame,
@@ -89,25 +110,27 @@ def publish_table(
     partition_by: list[str] | None = None,
     sort_by: list | None = None,
 ) -> DataFrame:
-    """Save ``df`` to a new run folder and point the external table ``name`` at it.
+    """Save ``df`` under ``root``, unless it was saved there before, and let the table ``name`` stand for it.
 
+    ``root`` names the version of the input, so an earlier result is still right.
     ``partition_by`` lays the files out by those columns so filters on them skip whole
     folders; ``sort_by`` writes rows in that order (a global sort).
     """
-    path = f"{root}/tables/{name}/run={new_run_id()}"
-    out = df.orderBy(*sort_by) if sort_by else df
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType.upper() == "MANAGED":
-            raise ValueError(f"table {name} is managed elsewhere; refusing to replace it")
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+    return publish_view(spark, name, root, saved_rows(spark, df, name, root, partition_by, sort_by))
+
+
+def saved_rows(
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    root: str,
+    partition_by: list[str] | None = None,
+    sort_by: list | None = None,
+) -> str:
+    """Path of the saved rows of ``df``, which are written first if there are none."""
+    entry = f"{root}/tables/{name}"
+    found = committed_attempt(spark, entry)
+    return found or write_attempt(df.orderBy(*sort_by) if sort_by else df, entry, partition_by)
 
 
 def cut_lineage(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:

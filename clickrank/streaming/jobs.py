@@ -1,7 +1,7 @@
 """Streaming ingest, daily counts, destination-model refresh and request answering.
 
 Each job reads new Parquet files from ``source_dir`` matching ``pattern`` (by default the
-log table's own file in the data folder), processes everything available, and stops; run
+log table's own files), processes everything available, and stops; run
 it again later, or with another trigger, to pick up new files.
 """
 
@@ -17,27 +17,45 @@ from clickrank.functions import timeparse
 from clickrank.operators import cascade, popularity, prepare
 from clickrank.plans.recommend import saved_models
 from clickrank.sources import store
-from clickrank.sources.tables import read_log
+from clickrank.sources.tables import read_log, table_path
 
 
 def read_stream(
     spark: SparkSession,
     source_dir: str,
-    pattern: str,
+    pattern: str | None,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """New Parquet files under ``source_dir`` whose names match ``pattern``, as a stream.
+    """New Parquet files under ``source_dir`` whose names match ``pattern`` (if given), as a stream.
 
     Columns are picked by name and cast to the declared types.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     raw = reader.parquet(source_dir)
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _table_stream(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    schema: T.StructType,
+    source_dir: str | None,
+    pattern: str | None,
+    max_files_per_trigger: int | None,
+) -> DataFrame:
+    """The stream of ``source_dir`` if given, else of the table: all files of its folder, or its single file."""
+    if source_dir is None:
+        path = table_path(data_dir, table)
+        source_dir, pattern = (path, None) if store.is_dir(spark, path) else (data_dir, f"{table}.parquet")
+    return read_stream(spark, source_dir, pattern, schema, max_files_per_trigger)
+
+
 def _run(writer, checkpoint: str, path: str | None = None) -> None:
     """Process everything available now, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -48,7 +66,7 @@ def _run(writer, checkpoint: str, path: str | None = None) -> None:
 
 
 def _folders(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> tuple[str, str]:
-    base = f"{config.job_root(spark, data_dir, out_dir)}/streams/{name}"
+    base = f"{config.input_root(spark, data_dir, out_dir)}/streams/{name}"
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -81,7 +99,7 @@ def streaming_log_ingest(
     data_dir: str,
     out_dir: str | None = None,
     source_dir: str | None = None,
-    pattern: str = "search_log.parquet",
+    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Ingest the labelled log as it arrives: typed rows and quarantined rows, exactly once.
@@ -89,15 +107,28 @@ def streaming_log_ingest(
     One file sink laid out by outcome and ``is_booking``; returns the typed rows.
     """
     output, checkpoint = _folders(spark, data_dir, out_dir, "log_ingest")
-    stream = read_stream(spark, source_dir or data_dir, pattern, schemas.LOG_SCHEMA, max_files_per_trigger)
+    stream = _table_stream(
+        spark, data_dir, "search_log", schemas.LOG_SCHEMA, source_dir, pattern, max_files_per_trigger
+    )
     classified = prepare.classify_rows(stream)
     _run(classified.writeStream.format("parquet").partitionBy("outcome", "is_booking"), checkpoint, output)
     rows = spark.read.parquet(output)
     return prepare.typed_rows(rows, schemas.LOG_NAMES)
 
 
-def streamed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rows the streaming ingest quarantined so far, with the reason."""
+def streaming_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source_dir: str | None = None,
+    pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Rows that the streaming ingest set aside for an unusable event time, unchanged, with the reason.
+
+    Brings the ingest up to date first; both outputs share its checkpoint and file sink.
+    """
+    streaming_log_ingest(spark, data_dir, out_dir, source_dir, pattern, max_files_per_trigger)
     output, _ = _folders(spark, data_dir, out_dir, "log_ingest")
     return prepare.quarantined_rows(spark.read.parquet(output), schemas.LOG_NAMES)
 
@@ -116,7 +147,7 @@ def streaming_daily_stats(
     data_dir: str,
     out_dir: str | None = None,
     source_dir: str | None = None,
-    pattern: str = "search_log.parquet",
+    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Clicks and bookings per event day, kept current as the labelled log streams in.
@@ -124,7 +155,9 @@ def streaming_daily_stats(
     Rows whose event time does not parse are left out; late rows count whatever their age.
     """
     output, checkpoint = _folders(spark, data_dir, out_dir, "daily_stats")
-    stream = read_stream(spark, source_dir or data_dir, pattern, schemas.LOG_SCHEMA, max_files_per_trigger)
+    stream = _table_stream(
+        spark, data_dir, "search_log", schemas.LOG_SCHEMA, source_dir, pattern, max_files_per_trigger
+    )
     ts = timeparse.parse_event_time("date_time")
     counts = (
         stream.where(ts.isNotNull())
@@ -151,7 +184,7 @@ def streaming_popularity_refresh(
     data_dir: str,
     out_dir: str | None = None,
     source_dir: str | None = None,
-    pattern: str = "search_log.parquet",
+    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     k: int = K,
     click_weight: float = SUBMISSION_CLICK_WEIGHT,
@@ -162,7 +195,9 @@ def streaming_popularity_refresh(
     micro-batch ranks the current counts into the top-k model and saves it as a snapshot.
     """
     output, checkpoint = _folders(spark, data_dir, out_dir, "popularity_refresh")
-    stream = read_stream(spark, source_dir or data_dir, pattern, schemas.LOG_SCHEMA, max_files_per_trigger)
+    stream = _table_stream(
+        spark, data_dir, "search_log", schemas.LOG_SCHEMA, source_dir, pattern, max_files_per_trigger
+    )
     counts = popularity.pair_counts(popularity.key_rows(stream, ["srch_destination_id"]))
     save = snapshot_writer(output)
 
@@ -185,7 +220,7 @@ def streaming_request_recommend(
     data_dir: str,
     out_dir: str | None = None,
     source_dir: str | None = None,
-    pattern: str = "search_requests.parquet",
+    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Answer requests as they arrive with cascade lists from models fitted on the log.
@@ -196,7 +231,9 @@ def streaming_request_recommend(
     root = config.job_root(spark, data_dir, out_dir)
     output, checkpoint = _folders(spark, data_dir, out_dir, "request_recommend")
     models = saved_models(spark, read_log(spark, data_dir), root)
-    stream = read_stream(spark, source_dir or data_dir, pattern, schemas.REQUEST_SCHEMA, max_files_per_trigger)
+    stream = _table_stream(
+        spark, data_dir, "search_requests", schemas.REQUEST_SCHEMA, source_dir, pattern, max_files_per_trigger
+    )
     answered = cascade.wide_cascade(stream.select("id", *CASCADE_KEYS), models, K).select("id", "items")
     _run(answered.writeStream.format("parquet").outputMode("append"), checkpoint, output)
     return spark.read.parquet(output)

@@ -1,8 +1,9 @@
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickrank import config
+from clickrank.sources import store
 from clickrank.functions import lists, onehot, timefeatures, timeparse
 from clickrank.plans import features, job_sql
 
@@ -81,6 +82,6 @@ def test_feature_tables_saved(spark, sf001, scratch):
     ranks = features.rank_feature_table(spark, sf001, out_dir=f"{scratch}/tables")
     assert base.count() == ranks.count()
     # The saved train blocks refer to the same rows by the same row ids.
-    joined = spark.table("train_baseline_features").join(spark.table("train_rank_features"), "row_id")
-    assert joined.count() == spark.table("train_baseline_features").count()
-    assert dt.date.today() is not None
+    root = config.job_root(spark, sf001, f"{scratch}/tables")
+    base, ranks = (spark.table(store.table_name(root, f"train_{kind}_features")) for kind in ("baseline", "rank"))
+    assert base.join(ranks, "row_id").count() == base.count() > 0

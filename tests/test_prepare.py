@@ -3,10 +3,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from clickrank import schemas
+from clickrank import config, schemas
 from clickrank.functions import timeparse
 from clickrank.operators import prepare as ops
-from clickrank.plans import prepare, job_sql
+from clickrank.plans import prepare, job_sql, quality
+from clickrank.sources import store
 
 from compare import assert_same_rows, duckdb_rows
 
@@ -76,7 +77,7 @@ def test_ingest_rerun_replaces(spark, sf001, scratch):
     out = f"{scratch}/rerun"
     first = prepare.ingest_search_log(spark, sf001, out_dir=out).count()
     second = prepare.ingest_search_log(spark, sf001, out_dir=out).count()
-    assert first == second == spark.table("search_log_rows").where("outcome = 'typed'").count()
+    assert first == second == spark.table(store.table_name(config.job_root(spark, sf001, out), "search_log_typed")).count()
 
 
 def test_request_ingest_keeps_every_id(spark, odd_dir, scratch):
@@ -138,3 +139,53 @@ def test_column_catalog(spark, sf001):
 
 def test_sql_sanity(sf001):
     assert duckdb_rows("SELECT count(*) FROM search_log", sf001)[0][0] > 0
+
+
+def test_trailing_line_break_is_no_time(spark):
+    df = spark.createDataFrame([("2014-08-11 07:46:59\n", "2014-08-11\n"), ("2014-08-11 07:46:59", "2014-08-11")], "t string, d string")
+    rows = df.select(timeparse.parse_event_time("t").alias("t"), timeparse.parse_date("d").alias("d")).collect()
+    assert rows[0].t is None and rows[0].d is None
+    assert rows[1].t is not None and rows[1].d is not None
+
+
+def test_csv_ingest_equals_parquet_ingest(spark, odd_dir, scratch):
+    log = spark.read.parquet(f"{odd_dir}/search_log.parquet").select(*schemas.LOG_NAMES)
+    path = f"{scratch}/csv-log"
+    writer = log.select(*reversed(schemas.LOG_NAMES)).write.option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    typed = prepare.ingest_csv_log(spark, path, out_dir=f"{scratch}/csv-out")
+    expected, _ = prepare.ingest_log_tables(spark, odd_dir, out_dir=f"{scratch}/csv-expected")
+    assert typed.dtypes == expected.dtypes
+    assert typed.exceptAll(expected).count() == expected.exceptAll(typed).count() == 0
+
+
+def test_tables_of_two_folders_have_different_names(spark, sf001, odd_dir, scratch):
+    names = {store.table_name(config.job_root(spark, d, f"{scratch}/names"), "unified_log") for d in (sf001, odd_dir)}
+    assert len(names) == 2
+
+
+def test_quality_report_counts(spark, odd_dir):
+    rows = {(r.split, r.column_name): r for r in quality.log_quality_report(spark, odd_dir).collect()}
+    assert len(rows) == 46
+    texts = {"date_time": "%Y-%m-%d %H:%M:%S", "srch_ci": "%Y-%m-%d", "srch_co": "%Y-%m-%d"}
+
+    def real(text, form):
+        try:
+            return dt.datetime.strptime(text, form).strftime(form) == text
+        except ValueError:
+            return False
+
+    tables = {"train": ("search_log", schemas.LOG_NAMES), "test": ("search_requests", schemas.REQUEST_NAMES)}
+    held = {s: spark.read.parquet(f"{odd_dir}/{t}.parquet").select(*names).collect() for s, (t, names) in tables.items()}
+    for split, (_, names) in tables.items():
+        for name in names:
+            cells = [r[name] for r in held[split]]
+            present = [c for c in cells if c is not None and c == c]
+            got = rows[split, name]
+            assert (got.rows, got.missing, got.distinct_values) == (len(cells), len(cells) - len(present), len(set(present)))
+            assert got.malformed == (sum(not real(c, texts[name]) for c in present) if name in texts else 0)
+            if split == "test" and name != "id":
+                known = {r[name] for r in held["train"]}
+                assert got.unseen == sum(c not in known for c in present)
+            else:
+                assert got.unseen is None

@@ -1,6 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clickrank import config
+from clickrank.sources import store
 from clickrank.operators import profile as ops
 from clickrank.plans import profile, job_sql
 
@@ -73,4 +75,5 @@ def test_report_runs(spark, sf001, scratch):
     report = profile.column_profile_report(spark, sf001, out_dir=f"{scratch}/profile")
     sections = {r.section for r in report.select("section").distinct().collect()}
     assert sections == {"numeric", "split_totals", "categorical"}
-    assert spark.table("profile_categoricals").count() > 0
+    saved = spark.table(store.table_name(config.job_root(spark, sf001, f"{scratch}/profile"), "profile_categoricals"))
+    assert saved.select("field").distinct().count() == 8

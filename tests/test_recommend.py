@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clickrank import config
 from clickrank.functions import lists
 from clickrank.operators import cascade, popularity
 from clickrank.plans import recommend, job_sql
@@ -112,3 +113,17 @@ def test_saved_models_are_reused(spark, sf001, scratch):
     assert sorted(first.collect()) == sorted(second.collect())
     keys = {r.key_name for r in spark.read.parquet(store.committed_attempt(spark, entry)).select("key_name").distinct().collect()}
     assert keys == {"orig_destination_distance", "srch_destination_id", "user_id", "hotel_market"}
+
+
+def test_new_rows_lead_to_new_models(spark, sf001, scratch):
+    folder, out = f"{scratch}/growing", f"{scratch}/growing-out"
+    log = spark.read.parquet(f"{sf001}/search_log.parquet")
+    log.write.parquet(f"{folder}/search_log.parquet")
+    before = recommend.fit_popularity_models(spark, folder, out_dir=out).count()
+    root = config.job_root(spark, folder, out)
+    assert root == config.job_root(spark, folder, out)
+    added = log.where("is_booking = 1").limit(1).withColumn("srch_destination_id", F.lit(99_999_999))
+    added.write.mode("append").parquet(f"{folder}/search_log.parquet")
+    assert config.job_root(spark, folder, out) != root
+    after = recommend.fit_popularity_models(spark, folder, out_dir=out)
+    assert after.count() == before + 1

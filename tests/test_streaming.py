@@ -1,5 +1,3 @@
-import os
-
 import pytest
 
 from clickrank.plans import job_sql
@@ -39,4 +37,21 @@ def test_restart_neither_loses_nor_repeats(spark, odd_dir, scratch, name):
     again = fn(spark, odd_dir, **kwargs)
     assert normalized(again.collect()) == normalized(result.collect())
     assert_same_rows(result, job_sql(name), odd_dir)
-    assert os.path.isdir(src)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_table_stored_as_folder_is_read_whole(spark, sf001, scratch, name):
+    _, fn = STREAMS[name]
+    folder = f"{scratch}/folder-{name}"
+    for table in ("search_log", "search_requests"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    assert assert_same_rows(fn(spark, folder, out_dir=f"{scratch}/folder-out-{name}"), job_sql(name), sf001) > 0
+
+
+def test_ingest_and_quarantine_hold_every_row_once(spark, odd_dir, scratch):
+    out = f"{scratch}/stream-both"
+    typed = jobs.streaming_log_ingest(spark, odd_dir, out_dir=out)
+    aside = jobs.streaming_quarantine(spark, odd_dir, out_dir=out)
+    log = spark.read.parquet(f"{odd_dir}/search_log.parquet")
+    assert typed.count() + aside.count() == log.count()
+    assert aside.count() > 0 and aside.drop("reason").exceptAll(log.select(*aside.columns[:-1])).count() == 0

@@ -59,3 +59,11 @@ def test_resume_after_partial_run(spark, sf001, scratch):
     again = tuning.resume_popularity_fit(spark, sf001, out_dir=out)
     assert sorted(again.collect()) == sorted(result.collect())
     assert_same_rows(result, job_sql("resume_popularity_fit"), sf001)
+
+
+def test_tuned_submission_takes_the_best_setting(spark, sf001, scratch):
+    rows = tuning.tuned_submission(spark, sf001, out_dir=f"{scratch}/tuned").collect()
+    scores = tuning.sweep_map_evaluation(spark, sf001).collect()
+    best = min(scores, key=lambda r: (-round(r.map_at_5 or 0.0, 12), r.grid_id))
+    assert {r.grid_id for r in rows} == {best.grid_id}
+    assert len(rows) == len({r.id for r in rows}) == spark.read.parquet(f"{sf001}/search_requests.parquet").count()
