@@ -53,7 +53,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_log_ratios(docs: DataFrame, good_ids: DataFrame) -> np.ndarray:
-    """Log of target over corpus probability for each n-gram bucket, with add-one smoothing.
+    """Log of target over corpus probability for each n-gram bucket.
 
     Ratios are drawn towards zero by their standard error, so that in a small corpus chance
     differences between rare n-grams don't add up.
@@ -67,12 +67,14 @@ def fit_log_ratios(docs: DataFrame, good_ids: DataFrame) -> np.ndarray:
     counts = marked.select("text", F.coalesce("good", F.lit(False)).alias("good")).mapInArrow(
         _count, "bucket long, raw long, target long"
     )
-    raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
+    raw, target = np.ones(BUCKETS), np.zeros(BUCKETS)
     for bucket, r, t in counts.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect():
         raw[bucket] += r
         target[bucket] += t
-    ratios = np.log(target / target.sum()) - np.log(raw / raw.sum())
-    doubt = SURE_ERRORS * np.sqrt(1 / target + 1 / raw)
+    corpus = raw / raw.sum()
+    # The target's counts are smoothed towards the corpus, so that its smaller size alone makes no n-gram unlikely.
+    ratios = np.log((target + BUCKETS * corpus) / (target.sum() + BUCKETS)) - np.log(corpus)
+    doubt = SURE_ERRORS / np.sqrt(target.sum() * corpus + 1)
     return np.sign(ratios) * np.maximum(np.abs(ratios) - doubt, 0)
 
 
