@@ -77,13 +77,8 @@ def _tag(df: DataFrame, split: str, id_col: str | None, label: str | None) -> Da
     )
 
 
-def baseline_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole job: 86 baseline features for train bookings and for requests, saved as tables.
-
-    Saves ``train_baseline_features`` (with ``row_id``) and ``test_baseline_features``;
-    returns both stacked: split, id, hotel_cluster, 6 raw, 9 time features, one_hot.
-    """
-    root = config.job_root(spark, data_dir, out_dir)
+def saved_baseline_features(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """The tables ``train_baseline_features`` (with ``row_id``) and ``test_baseline_features``."""
     slots = vocabulary_slots(spark, data_dir)
     train = features.baseline_features(
         _tag(train_bookings(spark, data_dir, root), "train", None, "hotel_cluster"),
@@ -95,17 +90,24 @@ def baseline_feature_table(spark: SparkSession, data_dir: str, out_dir: str | No
     )
     train = store.publish_table(spark, train, "train_baseline_features", root)
     test = store.publish_table(spark, test, "test_baseline_features", root)
+    return train, test
+
+
+def baseline_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole job: 86 baseline features for train bookings and for requests, saved as tables.
+
+    Returns both stacked: split, id, hotel_cluster, 6 raw, 9 time features, one_hot.
+    """
+    train, test = saved_baseline_features(spark, data_dir, config.job_root(spark, data_dir, out_dir))
     cols = ["split", "id", "hotel_cluster"] + BASELINE_COLUMNS
     return train.select(*cols).unionByName(test.select(*cols))
 
 
-def rank_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole job: rank features for train bookings and requests, saved as tables.
+def saved_rank_features(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """The tables ``train_rank_features`` (by ``row_id``) and ``test_rank_features`` (by ``id``).
 
-    Fits (or reuses) the click-weight-0.05 models, saves ``train_rank_features`` (by
-    ``row_id``) and ``test_rank_features`` (by ``id``), and returns both stacked.
+    Fits (or reuses) the click-weight-0.05 models.
     """
-    root = config.job_root(spark, data_dir, out_dir)
     models = saved_models(spark, read_log(spark, data_dir), root, K, FEATURE_CLICK_WEIGHT)
     train_rows = _tag(train_bookings(spark, data_dir, root), "train", None, "hotel_cluster")
     train = features.rank_feature_rows(train_rows, models, "row_id", ["split", "id", "hotel_cluster"])
@@ -114,6 +116,12 @@ def rank_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     test = features.rank_feature_rows(test_rows, models, "id", ["split", "hotel_cluster"]).withColumnRenamed("_rid", "id")
     train = store.publish_table(spark, train, "train_rank_features", root)
     test = store.publish_table(spark, test, "test_rank_features", root)
+    return train, test
+
+
+def rank_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole job: rank features for train bookings and requests, saved as tables and returned stacked."""
+    train, test = saved_rank_features(spark, data_dir, config.job_root(spark, data_dir, out_dir))
     cols = ["split", "id", "hotel_cluster", "ranks"]
     return train.select(*cols).unionByName(test.select(*cols))
 

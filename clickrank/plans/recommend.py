@@ -118,4 +118,4 @@ def popularity_submission(spark: SparkSession, data_dir: str, out_dir: str | Non
     text = recs.select("id", lists.list_to_text("items").alias("hotel_cluster"))
     folder = f"{root}/exports/popularity_submission/k={K}/click_weight={SUBMISSION_CLICK_WEIGHT!r}/period=all"
     path = files.write_recommendations(text, folder)
-    return spark.read.schema("id bigint, hotel_cluster string").option("header", True).csv(path)
+    return files.read_recommendations(spark, path)

@@ -85,6 +85,13 @@ def snapshot_writer(base: str):
     return write
 
 
+def all_snapshots(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
+    """The rows of every committed snapshot under ``base``; empty if none was written yet."""
+    batches = (store.committed_attempt(spark, f"{base}/{name}") for name in store.list_dirs(spark, base, "batch="))
+    found = [path for path in batches if path]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
 def latest_snapshot(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
     """The newest committed snapshot under ``base``; empty if none was written yet."""
     for name in reversed(store.list_dirs(spark, base, "batch=")):
@@ -171,10 +178,13 @@ def streaming_daily_stats(
     return latest_snapshot(spark, output, DAILY_SCHEMA)
 
 
-MODEL_SCHEMA = T.StructType(
+COUNT_SCHEMA = T.StructType(
     [
-        T.StructField("srch_destination_id", T.IntegerType()),
-        T.StructField("items", T.ArrayType(T.IntegerType())),
+        T.StructField("key_name", T.StringType()),
+        T.StructField("key_value", T.DoubleType()),
+        T.StructField("item", T.IntegerType()),
+        T.StructField("bookings", T.LongType()),
+        T.StructField("clicks", T.LongType()),
     ]
 )
 
@@ -192,27 +202,20 @@ def streaming_popularity_refresh(
     """The destination popularity model, refreshed as labelled rows stream in.
 
     The stream keeps booking and click counts per (destination, cluster) as state; each
-    micro-batch ranks the current counts into the top-k model and saves it as a snapshot.
+    micro-batch saves only the counts that it changed. Counts never fall, so the largest saved
+    ones are the current ones, and the model is ranked from them.
     """
-    output, checkpoint = _folders(spark, data_dir, out_dir, "popularity_refresh")
+    output, checkpoint = _folders(spark, data_dir, out_dir, "popularity_counts")
     stream = _table_stream(
         spark, data_dir, "search_log", schemas.LOG_SCHEMA, source_dir, pattern, max_files_per_trigger
     )
     counts = popularity.pair_counts(popularity.key_rows(stream, ["srch_destination_id"]))
-    save = snapshot_writer(output)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        scored = batch.withColumn(
-            "relevance", popularity.relevance(F.col("bookings"), F.col("clicks"), click_weight)
-        )
-        models = popularity.collapse(popularity.top_k(scored, k))
-        save(
-            models.select(F.col("key_value").cast("int").alias("srch_destination_id"), "items"),
-            batch_id,
-        )
-
-    _run(counts.writeStream.outputMode("complete").foreachBatch(refresh), checkpoint)
-    return latest_snapshot(spark, output, MODEL_SCHEMA)
+    _run(counts.writeStream.outputMode("update").foreachBatch(snapshot_writer(output)), checkpoint)
+    current = all_snapshots(spark, output, COUNT_SCHEMA).groupBy("key_name", "key_value", "item").agg(
+        popularity.relevance(F.max("bookings"), F.max("clicks"), click_weight).alias("relevance")
+    )
+    models = popularity.collapse(popularity.top_k(current, k))
+    return models.select(F.col("key_value").cast("int").alias("srch_destination_id"), "items")
 
 
 def streaming_request_recommend(
