@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -182,6 +183,36 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.passage, r.license) for r in found} == {(1, 2, "MIT"), (2, 1, "Apache-2.0")}
 
 
+def test_license_texts_and_notices_inside_texts(spark):
+    wordings = dict(licenses.TEMPLATES)
+    wrapped = "\n".join(textwrap.wrap(wordings["MIT"], 60))
+    header = """# This program is free software; you can redistribute it and/or modify
+        # it under the terms of the GNU General Public License as published by
+        # the Free Software Foundation; either version 2 of the License, or
+        # (at your option) any later version."""
+    rows = [
+        (1, f"Copyright 2020 A. Author\n\n{wrapped}\n{prose(1, 50)}"),
+        (2, f"{prose(2, 50)}\nCopyright A. Author. All rights reserved.\n{wordings['BSD-3-Clause']}"),
+        (3, f"{header}\n{prose(3, 50)}"),
+        (4, f"{prose(4, 300)}\nand this is released under\nthe MIT License. {prose(5, 300)}"),
+        (5, f"{prose(6, 90)}, licensed under the Apache License, Version 2.0, {prose(7, 90)}"),
+        (6, "Licensed under the MIT License. Licensed under CC BY 4.0."),
+        (7, "The license is reserved for software with permission to use the river."),
+    ]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.passage, r.license) for r in found) == [
+        (1, 3, "MIT"),
+        (2, 2, "LicenseRef-All-Rights-Reserved"),
+        (2, 3, "BSD-3-Clause"),
+        (3, 1, "GPL-2.0"),
+        (4, 2, "MIT"),
+        (5, 1, "Apache-2.0"),
+        (6, 1, "CC-BY-4.0"),
+        (6, 1, "MIT"),
+    ]
+    assert {r.notice for r in found if r.doc_id == 4} == {"released under\nthe MIT License."}
+
+
 def test_changed_questions_are_found(spark):
     question = "On monday Alice buys 12 apples and Bob buys 30 kg of plums so how much does Alice pay in total if each apple costs 3 dollars"
     changed = question.replace("Alice", "Carol").replace("12", "17").replace("Bob", "Dave").replace("30", "41")
