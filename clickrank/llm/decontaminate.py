@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +35,18 @@ UNITS = (
 _UNITS = np.sort(tokenize(pa.array([" ".join(UNITS)])).codes)
 _NUMBER, _NAME, _UNIT = (np.uint64(n) for n in (1, 2, 3))
 
-_SCHEMA = "id long, position int, window long, slots array<long>, windows int"
+_SCHEMA = "id long, position int, window long, names array<long>, windows int"
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Text index, word position, hash and slot words of each template window, and each text's number of windows.
+    """Text index, word position, hash and names of each template window, and each text's number of windows.
 
-    A capitalised word is a name unless a sentence starts with it. Windows of placeholders
-    alone say nothing about a text and are left out.
+    A capitalised word directly after another word is a name. After a mark or at the start it may
+    be a name or not, so its windows are returned in both readings. A number with its
+    separators is one word. Windows of placeholders alone say nothing about a text and are left out.
     """
+    for _ in range(2):  # a match takes the digit that the next separator needs
+        texts = pc.replace_substring_regex(texts, r"([0-9])[.,]([0-9])", r"\1\2")
     tokens = tokenize(texts)
     word = tokens.kinds == WORD
     text, codes, first = tokens.text_of()[word], tokens.codes[word], tokens.first_byte[word]
@@ -51,20 +55,35 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, ...]:
     follows[tokens.at[:-1][tokens.at[:-1] < len(follows)]] = False
     follows = follows[word]
     number = (first >= 48) & (first <= 57)
-    name = (first >= 65) & (first <= 90) & follows
+    capital = (first >= 65) & (first <= 90)
     unit = np.zeros(len(codes), bool)
     unit[1:] = number[:-1] & follows[1:]
     unit &= _UNITS[np.minimum(np.searchsorted(_UNITS, codes), len(_UNITS) - 1)] == codes
-    name &= ~unit
+    name, either = capital & follows & ~unit, capital & ~follows
     template = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], codes)
-    slots = np.where(number | name | unit, codes, np.uint64(0)).view(np.int64)
     at = np.searchsorted(text, np.arange(len(texts) + 1))
     window, start = ngrams(template, at, tuple(range(1, WINDOW_WORDS)))
-    slot_words = np.lib.stride_tricks.sliding_window_view(np.append(slots, [0] * WINDOW_WORDS), WINDOW_WORDS)[start]
-    telling = (slot_words == 0).any(axis=1)
-    window, start, slot_words = window[telling], start[telling], slot_words[telling]
+
+    def in_windows(values: np.ndarray) -> np.ndarray:
+        return np.lib.stride_tricks.sliding_window_view(np.append(values, np.zeros(WINDOW_WORDS, values.dtype)), WINDOW_WORDS)
+
+    fixed, names, either = in_windows(number | name | unit), in_windows(np.where(number | name | unit, codes, np.uint64(0))), in_windows(either)
+    telling = ~fixed[start].all(axis=1)
+    window, start = window[telling], start[telling]
     counts = np.bincount(text[start], minlength=len(texts))
-    return text[start], (start - at[text[start]]).astype(np.int32), window.view(np.int64), slot_words, counts
+    found = [(start, window, names[start])]
+    open_starts = start[either[start].any(axis=1)]
+    either, fixed, own_names = either[open_starts], fixed[open_starts], names[open_starts]
+    templates, words = in_windows(template)[open_starts], in_windows(codes)[open_starts]
+    for reading in range(1, 1 << WINDOW_WORDS):
+        as_name = (reading >> np.arange(WINDOW_WORDS)) & 1 == 1
+        some = np.flatnonzero(either[:, as_name].all(axis=1) & ~(fixed | as_name).all(axis=1))
+        if len(some):
+            read = np.where(as_name, _NAME, templates[some])
+            hashes, _ = ngrams(read.ravel(), np.arange(len(some) + 1) * WINDOW_WORDS, tuple(range(1, WINDOW_WORDS)))
+            found.append((open_starts[some], hashes, np.where(as_name, words[some], own_names[some])))
+    start, window, names = (np.concatenate(parts) for parts in zip(*found))
+    return text[start], (start - at[text[start]]).astype(np.int32), window.view(np.int64), names.view(np.int64), counts
 
 
 def _template_windows(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
@@ -75,21 +94,21 @@ def _template_windows(rows: DataFrame, wanted: np.ndarray | None = None) -> Data
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, texts in slices(batch.column(1)):
-                text, position, window, slots, counts = _windows(texts)
+                text, position, window, names, counts = _windows(texts)
                 if passes is not None:
                     slot = window & (FILTER_BITS - 1)
                     near = (passes.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
-                    text, position, window, slots = text[near], position[near], window[near], slots[near]
+                    text, position, window, names = text[near], position[near], window[near], names[near]
                 offsets = np.arange(len(text) + 1, dtype=np.int32) * WINDOW_WORDS
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids[first + text]),
                         pa.array(position),
                         pa.array(window),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(slots.ravel())),
+                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(names.ravel())),
                         pa.array(counts[text].astype(np.int32)),
                     ],
-                    ["id", "position", "window", "slots", "windows"],
+                    ["id", "position", "window", "names", "windows"],
                 )
 
     return rows.mapInArrow(cut, _SCHEMA)
@@ -125,7 +144,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
         F.col("i.position").alias("position"),
         (F.col("d.position") - F.col("i.position")).alias("shift"),
         F.col("i.windows").alias("windows"),
-        F.filter(F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("doc")), lambda s: s["item"] != 0).alias("slots"),
+        F.filter(F.arrays_zip(F.col("i.names").alias("item"), F.col("d.names").alias("doc")), lambda s: s["item"] != 0).alias("slots"),
     )
     runs = hits.groupBy("doc_id", "item_id", "shift").agg(
         F.collect_set("position").alias("positions"),

@@ -223,6 +223,19 @@ def test_changed_questions_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, items).collect()} == {(1, 9), (2, 9)}
 
 
+def test_changed_questions_of_several_sentences_are_found(spark):
+    names = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?"
+    prices = "Each pear costs 2.50 dollars and the whole box costs 1,200 dollars. How many pears are in the box?"
+    docs = [
+        (1, names.replace("Tom", "Anna").replace("5", "7").replace("3", "4")),
+        (2, prices.replace("2.50", "3").replace("1,200", "900")),
+    ]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([(1, names), (2, prices)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, items).collect()}
+    assert found == {(1, 1), (2, 2)}
+
+
 def test_resampling_keeps_good_texts(spark):
     rows = [(i, prose(i, 120)) for i in range(200)] + [(i, prose(i, 40).replace(" ", "%%% ")) for i in range(200, 240)] + [(300, None), (301, " ")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
