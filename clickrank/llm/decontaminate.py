@@ -2,8 +2,8 @@
 
 Numbers, names and units are replaced by typed placeholders, so a question whose figures or
 names were changed still gives the same template. Windows of five template words are matched
-by a hash join. The words behind the placeholders must then correspond one to one, which a
-changed question keeps and unrelated text does not.
+by a hash join. Names must then correspond one to one, which a changed question keeps and
+unrelated text does not; figures and units may change freely.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.llm.staging import staged
@@ -67,7 +67,7 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, ...]:
     def in_windows(values: np.ndarray) -> np.ndarray:
         return np.lib.stride_tricks.sliding_window_view(np.append(values, np.zeros(WINDOW_WORDS, values.dtype)), WINDOW_WORDS)
 
-    fixed, names, either = in_windows(number | name | unit), in_windows(np.where(number | name | unit, codes, np.uint64(0))), in_windows(either)
+    fixed, names, either = in_windows(number | name | unit), in_windows(np.where(name, codes, np.uint64(0))), in_windows(either)
     telling = ~fixed[start].all(axis=1)
     window, start = window[telling], start[telling]
     counts = np.bincount(text[start], minlength=len(texts))
@@ -130,7 +130,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     """Documents that contain benchmark items: ``doc_id``, ``item_id``, ``coverage``.
 
     ``coverage`` is the share of the item's template windows found in the document with
-    consistent slots; pairs below ``min_coverage`` are left out. Null and empty texts match
+    consistent names: each name stands for the same one in at least two thirds of its places.
+    Pairs below ``min_coverage`` are left out. Null and empty texts match
     nothing, and neither do items shorter than five words or rows without an id. A repeated
     row adds nothing to its first occurrence.
     """
@@ -144,16 +145,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
         F.col("i.position").alias("position"),
         (F.col("d.position") - F.col("i.position")).alias("shift"),
         F.col("i.windows").alias("windows"),
-        F.filter(F.arrays_zip(F.col("i.names").alias("item"), F.col("d.names").alias("doc")), lambda s: s["item"] != 0).alias("slots"),
+        F.filter(F.arrays_zip(F.col("i.names").alias("item"), F.col("d.names").alias("doc")), lambda n: n["item"] != 0).alias("names"),
     )
     runs = hits.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("position").alias("positions"),
-        F.max("windows").alias("windows"),
-        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
+        F.collect_set(F.struct("position", "names")).alias("found"), F.max("windows").alias("windows")
     )
-    pairs = F.size("slots")
-    one_to_one = (F.size(F.array_distinct(F.col("slots.item"))) == pairs) & (F.size(F.array_distinct(F.col("slots.doc"))) == pairs)
-    covered = runs.where(one_to_one).groupBy("doc_id", "item_id").agg(
+    runs = runs.withColumn("names", F.flatten("found.names"))
+
+    def inconsistent(pair: Column) -> Column:
+        same = F.size(F.filter("names", lambda n: n == pair))
+        of_item = F.size(F.filter("names", lambda n: n["item"] == pair["item"]))
+        of_doc = F.size(F.filter("names", lambda n: n["doc"] == pair["doc"]))
+        return 3 * same < 2 * F.greatest(of_item, of_doc)
+
+    runs = runs.withColumn("mixed", F.filter(F.array_distinct("names"), inconsistent))
+    kept = F.filter("found", lambda w: ~F.arrays_overlap(w["names"], F.col("mixed")))
+    covered = runs.select("doc_id", "item_id", "windows", kept["position"].alias("positions")).groupBy("doc_id", "item_id").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_set("positions")))) / F.max("windows")).alias("coverage")
     )
     return covered.where(F.col("coverage") >= min_coverage)

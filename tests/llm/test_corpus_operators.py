@@ -236,6 +236,15 @@ def test_changed_questions_of_several_sentences_are_found(spark):
     assert found == {(1, 1), (2, 2)}
 
 
+def test_single_differences_leave_out_their_windows_only(spark):
+    equal = "There are 3 apples and 5 pears on the table for 3 days. How many pieces of fruit are left after that?"
+    passage = " ".join(f"{prose(i, 9)} and Tom saw it." for i in range(20))
+    docs = [(1, equal.replace("3 apples and 5", "4 apples and 4").replace("3 days", "6 days")), (2, passage.replace("Tom", "Anna", 1))]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([(1, equal), (2, passage)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, items).collect()} == {(1, 1), (2, 2)}
+
+
 def test_resampling_keeps_good_texts(spark):
     rows = [(i, prose(i, 120)) for i in range(200)] + [(i, prose(i, 40).replace(" ", "%%% ")) for i in range(200, 240)] + [(300, None), (301, " ")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
