@@ -9,7 +9,7 @@ the tags on the path are named for, and the best path's section is kept whole.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType
 
 #: Elements whose content is never text of the page.
 HIDDEN = ("script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "textarea", "select", "title")
-#: Elements that never hold the main text.
+#: Elements beside the main text, unless they wrap it.
 ASIDE = frozenset(("head", "nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "label"))
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -93,12 +93,29 @@ def _blocks(html: str) -> list[tuple[tuple, str]]:
     return out
 
 
+def _wrappers(blocks: list[tuple[tuple, str]]) -> set[int]:
+    """Numbers of the elements around the page's largest main or article, or else around most of its text."""
+    sizes: Counter = Counter()
+    around: dict[int, tuple] = {}
+    for path, text in blocks:
+        for depth, (number, tag, _) in enumerate(path):
+            sizes[number] += len(text)
+            if tag in ("main", "article"):
+                around[number] = path[: depth + 1]
+    if around:
+        return {number for number, _, _ in around[max(around, key=lambda n: sizes[n])]}
+    total = sum(len(text) for _, text in blocks)
+    return {number for number, size in sizes.items() if 2 * size > total}
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: its blocks in order, joined by one space; empty if there is none.
 
     White space inside a block counts as one space and character references are decoded.
     """
-    blocks = [(path, text) for path, text in _blocks(html or "") if not any(aside for _, _, aside in path)]
+    blocks = _blocks(html or "")
+    wrappers = _wrappers(blocks)
+    blocks = [(path, text) for path, text in blocks if not any(aside and number not in wrappers for number, _, aside in path)]
     if not blocks:
         return ""
     totals: dict[tuple, np.ndarray] = defaultdict(lambda: np.zeros(3))

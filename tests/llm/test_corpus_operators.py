@@ -177,6 +177,13 @@ def test_main_text():
     assert webtext.main_text(None) == webtext.main_text("") == webtext.main_text("<a '" * 5000) == ""
 
 
+def test_main_text_inside_marked_wrappers():
+    text = "<p>First, a long enough paragraph.</p><p>Second, a long enough paragraph.</p>"
+    for start, end in (("<div id='page' class='has-sidebar'>", "</div>"), ("<form>", "</form>"), ("<main class='content no-sidebar'>", "</main>")):
+        page = f"<body>{start}<nav>Menu</nav>{text}<div class='sidebar'>Buy.</div>{end}</body>"
+        assert webtext.main_text(page) == "First, a long enough paragraph. Second, a long enough paragraph."
+
+
 def test_license_notices(spark):
     rows = [(1, "text\nReleased under the MIT License.\nmore"), (2, "Licensed under the Apache License, version 2.0"), (3, "the license of the river"), (4, None), (5, "")]
     found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
