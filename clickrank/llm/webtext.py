@@ -3,7 +3,7 @@
 Every block of text hangs on a path of tags from the root. Text length and punctuation are
 summed for each path; content paths carry long, punctuated text, while menus and notices carry
 short text in many tags. The ratios are smoothed over neighbouring blocks, fused with what
-the tags on the path are named for, and the best path's section is kept whole.
+the tags on the path are named for, and the section that holds all well-rated paths is kept whole.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from html import unescape
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ MARKS = frozenset(
     "navbar navigation newsletter notice notices popup promo promoted related replies reply share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
-#: Share of the best path's rating that keeps another path.
+#: Share of the best rating from which a block counts as well rated.
 THRESHOLD = 0.3
 
 #: Deeper elements count as children of this depth, as in browsers.
@@ -118,6 +119,9 @@ def main_text(html: str | None) -> str:
     blocks = [(path, text) for path, text in blocks if not any(aside and number not in wrappers for number, _, aside in path)]
     if not blocks:
         return ""
+    named = [text for path, text in blocks if any(tag in ("main", "article") for _, tag, _ in path)]
+    if named:  # the page itself names its main text
+        return " ".join(named)
     totals: dict[tuple, np.ndarray] = defaultdict(lambda: np.zeros(3))
     names = [tuple(tag for _, tag, _ in path) for path, _ in blocks]
     for name, (_, text) in zip(names, blocks):
@@ -128,18 +132,13 @@ def main_text(html: str | None) -> str:
     weight = np.convolve(np.ones(len(blocks)), near)[1:-1]
     ratios = [np.convolve(x, near)[1:-1] / weight for x in (length, marks)]
     rating = ratios[0] * (1 + ratios[1])
-    by_section: dict[tuple, float] = defaultdict(float)
     sections = []
-    for (path, text), value in zip(blocks, rating):
-        inner = max((i for i, (_, tag, _) in enumerate(path) if tag in ("main", "article")), default=None)
-        if inner is None:
+    for (path, _), value in zip(blocks, rating):
+        if value >= THRESHOLD * rating.max():
             inner = max((i for i, (_, tag, _) in enumerate(path) if tag in SECTIONS), default=-1)
-        else:
-            value *= 1e6  # the page itself names its main text
-        sections.append(path[: inner + 1])
-        by_section[sections[-1]] += value
-    least = THRESHOLD * max(by_section.values())
-    return " ".join(text for section, (_, text) in zip(sections, blocks) if by_section[section] >= least)
+            sections.append(path[: inner + 1])
+    content = commonprefix(sections)
+    return " ".join(text for path, text in blocks if path[: len(content)] == content)
 
 
 @F.arrow_udf(StringType())

@@ -184,6 +184,14 @@ def test_main_text_inside_marked_wrappers():
         assert webtext.main_text(page) == "First, a long enough paragraph. Second, a long enough paragraph."
 
 
+def test_short_parts_of_the_main_text_are_kept():
+    line = "A paragraph, as long as the others."
+    lead = f"<body><nav>Menu</nav><div><div><p>{line}</div><div>{f'<p>{line}' * 10}</div></div></body>"
+    assert webtext.main_text(lead) == " ".join([line] * 11)
+    assert webtext.main_text(f"<main><h1>Title</h1><article>{f'<p>{line}' * 10}</article></main>") == " ".join(["Title"] + [line] * 10)
+    assert webtext.main_text(f"<article>{f'<p>{line}' * 10}</article><article>Short.</article>") == " ".join([line] * 10 + ["Short."])
+
+
 def test_license_notices(spark):
     rows = [(1, "text\nReleased under the MIT License.\nmore"), (2, "Licensed under the Apache License, version 2.0"), (3, "the license of the river"), (4, None), (5, "")]
     found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
