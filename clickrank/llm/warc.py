@@ -122,10 +122,11 @@ def write_archive(
     shards = F.broadcast(spark.createDataFrame(shard_of, "part long, shard long"))
 
     firsts = keys.where(F.col("size") >= revisit_bytes).groupBy("key").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
-    again = keys.join(firsts.where("n > 1"), "key").where("page_id != refers_to").select("page_id", "refers_to").distinct()
-    # A page's reference sorts right before the page, so that one shuffle brings both to the writer.
+    again = keys.join(firsts.where("n > 1"), "key").where("page_id != refers_to")
+    again = again.select("page_id", F.encode("key", "UTF-8").alias("payload"), "refers_to").distinct()
+    # A page's references, with the payload's key, sort right before the page, so that one shuffle brings both to the writer.
     rows = pages.select("page_id", "url", "payload", F.lit(None).cast("long").alias("refers_to")).unionByName(
-        again.select("page_id", "refers_to"), allowMissingColumns=True
+        again, allowMissingColumns=True
     )
     rows = rows.withColumn("part", part).join(shards, "part").select("shard", "page_id", "url", "payload", "refers_to")
     rows = rows.repartition(max(1, len({s for _, s in shard_of})), "shard").sortWithinPartitions(
@@ -133,20 +134,23 @@ def write_archive(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, reference, done = None, (None, None), []
+        current, referring, references, done = None, None, {}, []
         for batch in batches:
             for shard, page_id, url, payload, refers_to in zip(*(batch.column(i) for i in range(5))):
                 shard, page_id = shard.as_py(), page_id.as_py()
                 if refers_to.is_valid:
-                    reference = (page_id, refers_to.as_py())
+                    if referring != page_id:
+                        referring, references = page_id, {}
+                    references[payload.as_py()] = refers_to.as_py()
                     continue
                 if current is None or current.shard != shard:
                     if current:
                         current.close()
                         done += current.done
                     current = _Shard(folder, shard, file_bytes)
-                first = reference[1] if reference[0] == page_id else None
-                current.write(record(page_id, url.as_py(), payload.as_py(), first, date))
+                body = payload.as_py()
+                first = references.get(hashlib.sha256(body).hexdigest().encode()) if referring == page_id else None
+                current.write(record(page_id, url.as_py(), body, first, date))
         if current:
             current.close()
             done += current.done

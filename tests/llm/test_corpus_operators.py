@@ -167,6 +167,13 @@ def test_archive_round_trip(spark, tmp_path):
         assert got[page_id].payload is None or bytes(got[page_id].payload) == payload
 
 
+def test_archive_keeps_every_payload_of_a_repeated_id(spark, tmp_path):
+    table = spark.createDataFrame([(1, "a", "same"), (2, "b", "same"), (2, "c", "other")], "page_id long, url string, html string")
+    warc.write_archive(table, f"file://{tmp_path}/pages")
+    got = {r.url: (r.refers_to, r.payload and bytes(r.payload)) for r in warc.read_archive(spark, f"file://{tmp_path}/pages").collect()}
+    assert got == {"a": (None, b"same"), "b": (1, None), "c": (None, b"other")}
+
+
 def test_main_text():
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a>Menu</a></nav><div class='ad'>Buy, now.</div>"
