@@ -11,6 +11,7 @@ from clickrank.llm import (
     decontaminate,
     exact,
     importance,
+    lexical,
     licenses,
     packing,
     repeats,
@@ -18,6 +19,7 @@ from clickrank.llm import (
     toxicity,
     warc,
     webtext,
+    whitening,
 )
 from clickrank.llm.staging import new_folder
 
@@ -105,3 +107,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the four main directions, uncorrelated and of equal spread."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by rare words."""
+    return lexical.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 10)
