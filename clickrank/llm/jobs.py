@@ -14,6 +14,7 @@ from clickrank.llm import (
     lexical,
     licenses,
     packing,
+    personal,
     repeats,
     simhash,
     toxicity,
@@ -109,6 +110,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how much of each kind, where, and a digest of what the fixed patterns find."""
+    docs = _table(spark, data_dir, "documents")
+    found = docs.select("doc_id", personal.personal_spans(spark, personal.fit(docs)).alias("found"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("found.spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, personal.KINDS),
+        F.sha2(listed("found.base"), 256).alias("base_sha256"),
+        listed("found.spans").alias("spans"),
+    )
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's coordinates along the four main directions, uncorrelated and of equal spread."""
     found = whitening.whiten(_table(spark, data_dir, "embeddings"))
