@@ -15,4 +15,5 @@ Sub-packages:
   request answering
 """
 
-__version__ = "0.1.0"
+# Part of the path of saved results: raise it whenever a change alters what a job returns.
+__version__ = "0.3.0"

@@ -16,6 +16,11 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+import clickrank
+
+# The tables that jobs read; other files beside them don't touch saved results.
+TABLES = ("search_log", "search_requests", "tuning_grid", "feature_vocab")
+
 # Recommendation list length and click weights used by the popularity jobs.
 K = 5
 SUBMISSION_CLICK_WEIGHT = 0.2
@@ -102,20 +107,21 @@ def input_root(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return f"{output_root(spark, out_dir)}/input={tag}-{digest}"
 
 
-def input_version(spark: SparkSession, data_dir: str) -> str:
-    """A hash of the input files' names, sizes and modification times; their content isn't read."""
+def input_version(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = TABLES) -> str:
+    """A hash of the names, sizes and modification times of the tables' files; their content isn't read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-    listed = files.load(data_dir.rstrip("/") + "/*").select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+    listed = files.load(f"{data_dir.rstrip('/')}/{{{','.join(tables)}}}.parquet").select(F.xxhash64("path", "length", "modificationTime").alias("h"))
     return format((listed.agg(F.bit_xor("h")).first()[0] or 0) % (1 << 64), "016x")
 
 
-def job_root(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
-    """Output folder for results that hold for the present content of ``data_dir`` only.
+def job_root(spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: tuple[str, ...] = TABLES) -> str:
+    """Output folder for results that hold for this library version and the present content of ``tables`` only.
 
-    Saved models and tables are found again while the input files stay the same; any new or
-    changed file leads to another folder.
+    Saved models and tables are found again while both stay the same; a new library version and
+    any new or changed file of these tables lead to another folder.
     """
-    return f"{input_root(spark, data_dir, out_dir)}/version={input_version(spark, data_dir)}"
+    version = f"{clickrank.__version__}-{input_version(spark, data_dir, tables)}"
+    return f"{input_root(spark, data_dir, out_dir)}/version={version}"
 
 
 def new_run_id() -> str:

@@ -65,8 +65,18 @@ def _run(writer, checkpoint: str, path: str | None = None) -> None:
         raise handle.exception()
 
 
-def _folders(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> tuple[str, str]:
-    base = f"{config.input_root(spark, data_dir, out_dir)}/streams/{name}"
+def _folders(
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, source_dir: str | None, tables: tuple[str, ...] = ("search_log",)
+) -> tuple[str, str]:
+    """Output and checkpoint of a stream over the first of ``tables``.
+
+    A folder only gains files, so its stream goes on where it stopped. A table that is a single
+    file is replaced as a whole when it changes, under a name that the stream has seen: each
+    version of the files gets a stream of its own.
+    """
+    folder = source_dir is not None or store.is_dir(spark, table_path(data_dir, tables[0]))
+    root = config.input_root(spark, data_dir, out_dir) if folder else config.job_root(spark, data_dir, out_dir, tables)
+    base = f"{root}/streams/{name}"
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -113,7 +123,7 @@ def streaming_log_ingest(
 
     One file sink laid out by outcome and ``is_booking``; returns the typed rows.
     """
-    output, checkpoint = _folders(spark, data_dir, out_dir, "log_ingest")
+    output, checkpoint = _folders(spark, data_dir, out_dir, "log_ingest", source_dir)
     stream = _table_stream(
         spark, data_dir, "search_log", schemas.LOG_SCHEMA, source_dir, pattern, max_files_per_trigger
     )
@@ -136,7 +146,7 @@ def streaming_quarantine(
     Brings the ingest up to date first; both outputs share its checkpoint and file sink.
     """
     streaming_log_ingest(spark, data_dir, out_dir, source_dir, pattern, max_files_per_trigger)
-    output, _ = _folders(spark, data_dir, out_dir, "log_ingest")
+    output, _ = _folders(spark, data_dir, out_dir, "log_ingest", source_dir)
     return prepare.quarantined_rows(spark.read.parquet(output), schemas.LOG_NAMES)
 
 
@@ -161,7 +171,7 @@ def streaming_daily_stats(
 
     Rows whose event time does not parse are left out; late rows count whatever their age.
     """
-    output, checkpoint = _folders(spark, data_dir, out_dir, "daily_stats")
+    output, checkpoint = _folders(spark, data_dir, out_dir, "daily_stats", source_dir)
     stream = _table_stream(
         spark, data_dir, "search_log", schemas.LOG_SCHEMA, source_dir, pattern, max_files_per_trigger
     )
@@ -205,7 +215,7 @@ def streaming_popularity_refresh(
     micro-batch saves only the counts that it changed. Counts never fall, so the largest saved
     ones are the current ones, and the model is ranked from them.
     """
-    output, checkpoint = _folders(spark, data_dir, out_dir, "popularity_counts")
+    output, checkpoint = _folders(spark, data_dir, out_dir, "popularity_counts", source_dir)
     stream = _table_stream(
         spark, data_dir, "search_log", schemas.LOG_SCHEMA, source_dir, pattern, max_files_per_trigger
     )
@@ -232,7 +242,7 @@ def streaming_request_recommend(
     requests joins them and is appended to a file sink, so every id is answered once.
     """
     root = config.job_root(spark, data_dir, out_dir)
-    output, checkpoint = _folders(spark, data_dir, out_dir, "request_recommend")
+    output, checkpoint = _folders(spark, data_dir, out_dir, "request_recommend", source_dir, ("search_requests", "search_log"))
     models = saved_models(spark, read_log(spark, data_dir), root)
     stream = _table_stream(
         spark, data_dir, "search_requests", schemas.REQUEST_SCHEMA, source_dir, pattern, max_files_per_trigger

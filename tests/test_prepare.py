@@ -1,13 +1,15 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickrank import config, schemas
 from clickrank.functions import timeparse
 from clickrank.operators import prepare as ops
 from clickrank.plans import prepare, job_sql, quality
-from clickrank.sources import store
+from clickrank.sources import files, store
 
 from compare import assert_same_rows, duckdb_rows
 
@@ -189,3 +191,31 @@ def test_quality_report_counts(spark, odd_dir):
                 assert got.unseen == sum(c not in known for c in present)
             else:
                 assert got.unseen is None
+
+
+@pytest.mark.parametrize("block", [64, 700, 1 << 20])
+def test_quoted_line_breaks_in_a_csv_read_by_many_tasks(spark, tmp_path, block):
+    draw = random.Random(block)
+    text = lambda: "".join(draw.choices(["a", '"', "\n", ",", " ", "é", "\n\n"], k=draw.randint(0, 12)))
+    rows = [(i, draw.choice([None, text()]), text() * draw.choice([1, 1, 1, 40])) for i in range(400)]
+    with open(tmp_path / "log.csv", "w", newline="") as out:
+        field = lambda v: "" if v is None else str(v) if isinstance(v, int) else '"' + v.replace('"', '""') + '"'
+        out.write("b,n,a\n" + "".join(f"{field(b)},{n},{field(a)}\n" for n, a, b in rows))
+    columns = [("n", T.IntegerType()), ("a", T.StringType()), ("b", T.StringType())]
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in kept:
+            spark.conf.set(name, str(block))
+        tasks = spark.read.text(str(tmp_path)).select(F.spark_partition_id()).distinct().count()
+        assert tasks > 1 or block > 1000
+        assert sorted(map(tuple, files.read_csv_typed(spark, str(tmp_path), columns).collect())) == rows
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+
+
+def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
+    for name, header in (("a.csv", "n,a"), ("b.csv", "a,n")):
+        (tmp_path / name).write_text(f"{header}\n1,2\n")
+    with pytest.raises(Exception, match="header"):
+        files.read_csv_typed(spark, str(tmp_path), [("n", T.IntegerType())]).collect()

@@ -1,6 +1,9 @@
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
+import clickrank
 from clickrank import config
 from clickrank.functions import lists
 from clickrank.operators import cascade, popularity
@@ -127,3 +130,13 @@ def test_new_rows_lead_to_new_models(spark, sf001, scratch):
     assert config.job_root(spark, folder, out) != root
     after = recommend.fit_popularity_models(spark, folder, out_dir=out)
     assert after.count() == before + 1
+
+
+def test_saved_results_depend_on_the_library_and_its_tables_only(spark, sf001, tmp_path, monkeypatch):
+    for table in config.TABLES:
+        shutil.copy(f"{sf001}/{table}.parquet", tmp_path)
+    root = config.job_root(spark, str(tmp_path))
+    shutil.copy(f"{sf001}/pages.parquet", tmp_path)
+    assert config.job_root(spark, str(tmp_path)) == root
+    monkeypatch.setattr(clickrank, "__version__", "other")
+    assert config.job_root(spark, str(tmp_path)) != root

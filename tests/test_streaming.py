@@ -1,3 +1,6 @@
+import os
+import shutil
+
 import pytest
 
 from clickrank.plans import job_sql
@@ -48,6 +51,22 @@ def test_table_stored_as_folder_is_read_whole(spark, sf001, scratch, name):
     assert assert_same_rows(fn(spark, folder, out_dir=f"{scratch}/folder-out-{name}"), job_sql(name), sf001) > 0
 
 
+@pytest.mark.parametrize("name", sorted(STREAMS) + ["streaming_quarantine"])
+def test_replaced_table_file_is_read_again(spark, sf001, odd_dir, tmp_path, name):
+    table, fn = STREAMS.get(name, ("search_log", jobs.streaming_quarantine))
+    source = str(tmp_path / "in")
+    os.mkdir(source)
+    for other in ("search_log", "search_requests"):
+        shutil.copy(f"{sf001}/{other}.parquet", source)
+    fn(spark, source, out_dir=f"{tmp_path}/out")
+    shutil.copy(f"{odd_dir}/{table}.parquet", source)
+    again = fn(spark, source, out_dir=f"{tmp_path}/out")
+    fresh = fn(spark, source, out_dir=f"{tmp_path}/fresh")
+    assert normalized(again.collect()) == normalized(fresh.collect())
+    if name in ("streaming_log_ingest", "streaming_request_recommend"):
+        assert_same_rows(again, job_sql(name), source)
+
+
 def test_ingest_and_quarantine_hold_every_row_once(spark, odd_dir, scratch):
     out = f"{scratch}/stream-both"
     typed = jobs.streaming_log_ingest(spark, odd_dir, out_dir=out)
@@ -65,6 +84,6 @@ def test_refresh_saves_only_what_a_batch_changed(spark, scratch):
     run()
     spark.createDataFrame([(2, 8, 1)], schema).coalesce(1).write.mode("append").parquet(src)
     assert {r.srch_destination_id: r["items"] for r in run().collect()} == {1: [7], 2: [8, 9]}
-    output, _ = jobs._folders(spark, src, out, "popularity_counts")
+    output, _ = jobs._folders(spark, src, out, "popularity_counts", src)
     saved = jobs.all_snapshots(spark, output, jobs.COUNT_SCHEMA)
     assert saved.where("key_value = 1").count() == 1 and saved.where("key_value = 2").count() == 3

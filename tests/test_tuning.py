@@ -1,3 +1,5 @@
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,18 @@ def test_each_setting_equals_a_separate_run(spark, sf001):
         assert alone.exceptAll(mine).count() == 0 and mine.exceptAll(alone).count() == 0
 
 
+@pytest.mark.parametrize("files_per_setting", [1, 3])
+def test_sweep_writes_ordered_files_per_setting(spark, sf001, scratch, files_per_setting):
+    out = f"{scratch}/sweep-{files_per_setting}"
+    recs = tuning.parameter_sweep(spark, sf001, out_dir=out, files_per_setting=files_per_setting)
+    settings = glob.glob(f"{config.job_root(spark, sf001, out)}/exports/parameter_sweep/k=5/run=*/period=*/click_weight=*")
+    written = [sorted(glob.glob(f"{folder}/part-*.csv")) for folder in settings]
+    assert len(settings) == 21 and all(1 <= len(files) <= 2 * files_per_setting - 1 for files in written)
+    for files in written:
+        ids = [int(line.split(",")[0]) for file in files for line in open(file).read().splitlines()[1:]]
+        assert ids == sorted(ids) and len(ids) == recs.count() // 21
+
+
 def test_resume_after_partial_run(spark, sf001, scratch):
     out = f"{scratch}/resume"
     root = config.job_root(spark, sf001, out)
