@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.llm.staging import staged
@@ -147,20 +147,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
         F.col("i.windows").alias("windows"),
         F.filter(F.arrays_zip(F.col("i.names").alias("item"), F.col("d.names").alias("doc")), lambda n: n["item"] != 0).alias("names"),
     )
-    runs = hits.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set(F.struct("position", "names")).alias("found"), F.max("windows").alias("windows")
-    )
-    runs = runs.withColumn("names", F.flatten("found.names"))
-
-    def inconsistent(pair: Column) -> Column:
-        same = F.size(F.filter("names", lambda n: n == pair))
-        of_item = F.size(F.filter("names", lambda n: n["item"] == pair["item"]))
-        of_doc = F.size(F.filter("names", lambda n: n["doc"] == pair["doc"]))
-        return 3 * same < 2 * F.greatest(of_item, of_doc)
-
-    runs = runs.withColumn("mixed", F.filter(F.array_distinct("names"), inconsistent))
-    kept = F.filter("found", lambda w: ~F.arrays_overlap(w["names"], F.col("mixed")))
-    covered = runs.select("doc_id", "item_id", "windows", kept["position"].alias("positions")).groupBy("doc_id", "item_id").agg(
-        (F.size(F.array_distinct(F.flatten(F.collect_set("positions")))) / F.max("windows")).alias("coverage")
+    # With all hits of a document and item in one place, every later step counts rows without moving them.
+    hits = hits.repartition("doc_id", "item_id").distinct()
+    run = ["doc_id", "item_id", "shift"]
+    pairs = hits.withColumn("pair", F.explode_outer("names"))
+    times = lambda *same: F.count("*").over(Window.partitionBy(*run, *same))
+    most = F.greatest(times("pair.item"), times("pair.doc"))
+    consistent = F.isnull("pair") | (3 * times("pair.item", "pair.doc") >= 2 * most)
+    kept = pairs.withColumn("consistent", consistent).groupBy(*run, "position", "names", "windows").agg(F.bool_and("consistent").alias("kept"))
+    covered = kept.groupBy("doc_id", "item_id").agg(
+        (F.count_distinct(F.when(F.col("kept"), F.col("position"))) / F.max("windows")).alias("coverage")
     )
     return covered.where(F.col("coverage") >= min_coverage)
