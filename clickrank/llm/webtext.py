@@ -2,8 +2,8 @@
 
 Every block of text hangs on a path of tags from the root. Text length and punctuation are
 summed for each path; content paths carry long, punctuated text, while menus and notices carry
-short text in many tags. The ratios are smoothed over neighbouring blocks, fused with what
-the tags on the path are named for, and the section that holds all well-rated paths is kept whole.
+short text in many tags, much of it links. The ratios are smoothed over neighbouring blocks of a section and fused
+with what the elements on the path are named for. The well-rated blocks then show which part of the page is kept.
 """
 
 from __future__ import annotations
@@ -39,6 +39,10 @@ MARKS = frozenset(
 )
 #: Share of the best rating from which a block counts as well rated.
 THRESHOLD = 0.3
+#: Share of the best path's summed rating from which a path counts as main text.
+PATH_THRESHOLD = 0.5
+#: Factors of the rating inside elements beside the main text, and inside a main or article element.
+BESIDE, NAMED = 0.1, 3.0
 
 #: Deeper elements count as children of this depth, as in browsers.
 MAX_DEPTH = 200
@@ -56,24 +60,34 @@ _WORD = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
 
 
-def _blocks(html: str) -> list[tuple[tuple, str]]:
-    """Each block of text with its path: (number, tag, whether it is marked as no main text) from the root."""
+def _blocks(html: str) -> list[tuple[tuple, str, float]]:
+    """Each block of text with its path: (number, tag, whether it is marked as no main text) from the root.
+
+    The last entry is the share of the text that isn't a link.
+    """
     stack: list[tuple[int, str, bool]] = []
-    out: list[tuple[tuple, str]] = []
+    out: list[tuple[tuple, str, float]] = []
     parts: list[str] = []
+    linked: list[str] = []
+    in_link = False
     made = 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            out.append((tuple(stack), text))
+            out.append((tuple(stack), text, 1 - min(len("".join(linked).strip()) / len(text), 1)))
         parts.clear()
+        linked.clear()
 
     at = 0
     for tag in _TAG.finditer(html):
         parts.append(html[at : tag.start()])
+        if in_link:
+            linked.append(parts[-1])
         at = tag.end()
         name = (tag[3] or "").lower()
+        if name == "a":
+            in_link = not tag[2]
         if not name or name in INLINE:
             continue
         flush()
@@ -94,51 +108,65 @@ def _blocks(html: str) -> list[tuple[tuple, str]]:
     return out
 
 
-def _wrappers(blocks: list[tuple[tuple, str]]) -> set[int]:
+def _wrappers(blocks: list[tuple[tuple, str, float]]) -> set[int]:
     """Numbers of the elements around the page's largest main or article, or else around most of its text."""
     sizes: Counter = Counter()
     around: dict[int, tuple] = {}
-    for path, text in blocks:
+    for path, text, _ in blocks:
         for depth, (number, tag, _) in enumerate(path):
             sizes[number] += len(text)
             if tag in ("main", "article"):
                 around[number] = path[: depth + 1]
     if around:
         return {number for number, _, _ in around[max(around, key=lambda n: sizes[n])]}
-    total = sum(len(text) for _, text in blocks)
+    total = sum(len(text) for _, text, _ in blocks)
     return {number for number, size in sizes.items() if 2 * size > total}
 
 
+def _ratings(
+    blocks: list[tuple[tuple, str, float]], sections: list[tuple], beside: np.ndarray, named: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How much each block looks like main text, and the sum over all blocks on its path."""
+    totals: dict[tuple, np.ndarray] = defaultdict(lambda: np.zeros(4))
+    paths = [(tuple(tag for _, tag, _ in path), aside, plain < 0.5) for (path, _, plain), aside in zip(blocks, beside)]
+    for path, (_, text, plain) in zip(paths, blocks):
+        totals[path] += (len(text), len(_PUNCTUATION.findall(text)), len(text) * plain, 1)
+    length, marks, plain, count = np.array([totals[path] for path in paths]).T
+    ratio = length / count * (1 + marks / count) * (0.05 + plain / length)
+    together = np.array([a == b for a, b in zip(sections, sections[1:])], float)
+    before, after = np.append(0, together), np.append(together, 0)
+    smooth = (2 * ratio + before * np.roll(ratio, 1) + after * np.roll(ratio, -1)) / (2 + before + after)
+    rating = smooth * np.where(beside, BESIDE, 1) * np.where(named, NAMED, 1)
+    sums: Counter = Counter()
+    for path, value in zip(paths, rating):
+        sums[path] += value
+    return rating, np.array([sums[path] for path in paths])
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: its blocks in order, joined by one space; empty if there is none.
 
-    White space inside a block counts as one space and character references are decoded.
+    White space inside a block counts as one space and character references are decoded. If the
+    best-rated block lies in a main or article element, these elements are kept, else the
+    smallest section around the paths rated best. Either is kept whole, but for badly rated blocks in elements
+    beside the main text, such as comments.
     """
     blocks = _blocks(html or "")
-    wrappers = _wrappers(blocks)
-    blocks = [(path, text) for path, text in blocks if not any(aside and number not in wrappers for number, _, aside in path)]
     if not blocks:
         return ""
-    named = [text for path, text in blocks if any(tag in ("main", "article") for _, tag, _ in path)]
-    if named:  # the page itself names its main text
-        return " ".join(named)
-    totals: dict[tuple, np.ndarray] = defaultdict(lambda: np.zeros(3))
-    names = [tuple(tag for _, tag, _ in path) for path, _ in blocks]
-    for name, (_, text) in zip(names, blocks):
-        totals[name] += (len(text), len(_PUNCTUATION.findall(text)), 1)
-    length = np.array([totals[n][0] / totals[n][2] for n in names])
-    marks = np.array([totals[n][1] / totals[n][2] for n in names])
-    near = np.array([1.0, 2.0, 1.0])
-    weight = np.convolve(np.ones(len(blocks)), near)[1:-1]
-    ratios = [np.convolve(x, near)[1:-1] / weight for x in (length, marks)]
-    rating = ratios[0] * (1 + ratios[1])
-    sections = []
-    for (path, _), value in zip(blocks, rating):
-        if value >= THRESHOLD * rating.max():
-            inner = max((i for i, (_, tag, _) in enumerate(path) if tag in SECTIONS), default=-1)
-            sections.append(path[: inner + 1])
-    content = commonprefix(sections)
-    return " ".join(text for path, text in blocks if path[: len(content)] == content)
+    wrappers = _wrappers(blocks)
+    beside = np.array([any(aside and number not in wrappers for number, _, aside in path) for path, _, _ in blocks])
+    named = np.array([any(tag in ("main", "article") for _, tag, _ in path) for path, _, _ in blocks])
+    inner = [max((i for i, (_, tag, _) in enumerate(path) if tag in SECTIONS), default=-1) for path, _, _ in blocks]
+    sections = [path[: i + 1] for (path, _, _), i in zip(blocks, inner)]
+    rating, of_path = _ratings(blocks, sections, beside, named)
+    good = rating >= THRESHOLD * rating.max()
+    if named[rating.argmax()]:
+        kept = named
+    else:
+        content = commonprefix([section for section, most in zip(sections, of_path >= PATH_THRESHOLD * of_path.max()) if most])
+        kept = np.array([path[: len(content)] == content for path, _, _ in blocks])
+    return " ".join(text for (_, text, _), keep in zip(blocks, kept & (good | ~beside)) if keep)
 
 
 @F.arrow_udf(StringType())

@@ -199,6 +199,24 @@ def test_short_parts_of_the_main_text_are_kept():
     assert webtext.main_text(f"<article>{f'<p>{line}' * 10}</article><article>Short.</article>") == " ".join([line] * 10 + ["Short."])
 
 
+def test_main_text_without_telling_names():
+    title, line = "A title, of the page", "A paragraph, as long as the others. It has two sentences."
+    menu = "<div>" + "".join(f"<div><a href='/{w}'>{w}</a></div>" for w in WORDS) + "</div>"
+    body = f"<div><div>{title}</div>{f'<div>{line}</div>' * 5}<div>Short.</div></div>"
+    page = f"<html><body>{menu}<div>Buy our paper now.</div>{body}<div>The river company, 2020.</div></body></html>"
+    assert webtext.main_text(page) == " ".join([title] + [line] * 5 + ["Short."])
+    teaser = f"<html><body>{menu}<article><a href='/x'>Read more</a></article>{body}</body></html>"
+    assert webtext.main_text(teaser) == " ".join([title] + [line] * 5 + ["Short."])
+
+
+def test_main_text_column(spark):
+    rows = [(1, None, "x"), (2, "", "x"), (3, "<article>A text, here.</article>", "x"), (3, "<p>" + "long, text. " * 30_000, "x")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    found = [r.main for r in pages.select(webtext.extract_main_text("html").alias("main")).collect()]
+    assert found == ["", "", "A text, here.", ("long, text. " * 30_000).strip()]
+    assert pages.limit(0).select(webtext.extract_main_text("html")).count() == 0
+
+
 def test_license_notices(spark):
     rows = [(1, "text\nReleased under the MIT License.\nmore"), (2, "Licensed under the Apache License, version 2.0"), (3, "the license of the river"), (4, None), (5, "")]
     found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
