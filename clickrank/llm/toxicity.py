@@ -21,7 +21,7 @@ from clickrank.llm.tokens import WORD, mix, ngrams, slices, tokenize
 DIMENSIONS = 1 << 20
 #: Labelled texts used for training, chosen by hash; bounds the one task that trains.
 TRAINING_TEXTS = 20_000
-EPOCHS = 3
+EPOCHS = 4
 STEM_BYTES = (4, 5, 6)
 
 
@@ -29,9 +29,9 @@ STEM_BYTES = (4, 5, 6)
 class Settings:
     """Step size, its offset, and the strengths of the L1 and L2 penalties."""
 
-    alpha: float = 0.1
+    alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 8.0
     l2: float = 1.0
 
 
@@ -67,15 +67,15 @@ def train(rows: list[np.ndarray], labels: np.ndarray, settings: Settings, epochs
     return weights(np.arange(DIMENSIONS + 1))
 
 
-def fit(docs: DataFrame, labels: DataFrame, settings: Settings | None = None) -> dict[int, float]:
+def fit(docs: DataFrame, labels: DataFrame, settings: Settings | None = None, texts: int = TRAINING_TEXTS) -> dict[int, float]:
     """Train on labelled texts; the result maps feature numbers to non-zero weights.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and a 0/1 ``label``. Rows
-    without an id or label are ignored. The last feature number is the intercept.
+    without an id or label are ignored. At most ``texts`` labelled texts are used. The last feature number is the intercept.
     """
     settings = settings or Settings()
     sample = labels.select("doc_id", F.col("label").cast("double").alias("label")).dropna()
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(TRAINING_TEXTS)
+    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(texts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []

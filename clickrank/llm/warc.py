@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from clickrank.llm.staging import staged
 
 SHARD_BYTES = 64 << 20
 FILE_BYTES = 1 << 30
-#: Borders of shards are placed between so many equal ranges of ids.
+#: Ranges of ids are divided into so many equal parts to place the borders of shards.
 RANGES = 1 << 14
 RECORD_ID = "urn:x-page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -92,6 +93,41 @@ class _Shard:
             self.number, self.out = self.number + 1, None
 
 
+def _heavy_range(sizes: dict[int, int], most: int):
+    """Column function from an id to the start of its range if that holds over ``most`` bytes, else null."""
+    starts = np.array(sorted(sizes), np.int64)
+    light = np.array([sizes[start] <= most for start in starts.tolist()])
+
+    @F.arrow_udf("long")
+    def start_of(ids: pa.Array) -> pa.Array:
+        at = np.searchsorted(starts, ids.to_numpy(), "right") - 1
+        return pa.array(starts[at], mask=light[at])
+
+    return start_of
+
+
+def shard_borders(keys: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The smallest id of each shard, chosen so that shards hold about ``shard_bytes`` of ``size`` each.
+
+    Sizes are summed over equal ranges of ids; ranges that hold more than a shard are divided
+    again, so that gaps between ids don't matter. The same pages always give the same shards.
+    """
+    low, high = keys.agg(F.min("page_id"), F.max("page_id")).first()
+    if low is None:
+        return np.zeros(1, np.int64)
+    width, sizes = high - low + 1, {low: shard_bytes + 1}
+    while width > 1 and any(size > shard_bytes for size in sizes.values()):
+        width = -(-width // RANGES)
+        ranged = keys.select("page_id", "size", _heavy_range(sizes, shard_bytes)("page_id").alias("start")).where("start IS NOT NULL")
+        part = F.expr(f"start + (page_id - start) div {width} * {width}")
+        parts = dict(map(tuple, ranged.groupBy(part.alias("part")).agg(F.sum("size")).collect()))
+        sizes = {start: size for start, size in sizes.items() if size <= shard_bytes} | parts
+    ordered = sorted(sizes.items())
+    shards = [(total - size) // shard_bytes for (_, size), total in zip(ordered, accumulate(size for _, size in ordered))]
+    first = [start for i, (start, _) in enumerate(ordered) if i == 0 or shards[i] != shards[i - 1]]
+    return np.array(first, np.int64)
+
+
 def write_archive(
     pages: DataFrame,
     folder: str,
@@ -114,12 +150,12 @@ def write_archive(
     pages = pages.where("page_id IS NOT NULL").select(F.col("page_id").cast("long"), "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
 
     keys = staged(pages.select("page_id", F.sha2("payload", 256).alias("key"), F.octet_length("payload").alias("size")), "payloads")
-    low, high = keys.agg(F.min("page_id"), F.max("page_id")).first()
-    width = (((high or 0) - (low or 0)) // RANGES) + 1
-    part = F.floor((F.col("page_id") - F.lit(low or 0)) / width)
-    sizes = sorted(keys.groupBy(part.alias("part")).agg(F.sum("size")).collect())
-    shard_of = [(p, (total - size) // shard_bytes) for (p, size), total in zip(sizes, accumulate(s for _, s in sizes))]
-    shards = F.broadcast(spark.createDataFrame(shard_of, "part long, shard long"))
+    borders = shard_borders(keys, shard_bytes)
+    shared = spark.sparkContext.broadcast(borders)
+
+    @F.arrow_udf("int")
+    def shard_of(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(shared.value, ids.to_numpy(), "right") - 1, pa.int32())
 
     firsts = keys.where(F.col("size") >= revisit_bytes).groupBy("key").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
     again = keys.join(firsts.where("n > 1"), "key").where("page_id != refers_to")
@@ -128,8 +164,8 @@ def write_archive(
     rows = pages.select("page_id", "url", "payload", F.lit(None).cast("long").alias("refers_to")).unionByName(
         again, allowMissingColumns=True
     )
-    rows = rows.withColumn("part", part).join(shards, "part").select("shard", "page_id", "url", "payload", "refers_to")
-    rows = rows.repartition(max(1, len({s for _, s in shard_of})), "shard").sortWithinPartitions(
+    rows = rows.select(shard_of("page_id").alias("shard"), "page_id", "url", "payload", "refers_to")
+    rows = rows.repartitionById(len(borders), "shard").sortWithinPartitions(
         "shard", "page_id", F.col("refers_to").isNull(), "url", "payload"
     )
 

@@ -217,6 +217,18 @@ def test_main_text_column(spark):
     assert pages.limit(0).select(webtext.extract_main_text("html")).count() == 0
 
 
+def test_shards_are_even_whatever_the_ids(spark):
+    def shards(ids):
+        keys = spark.createDataFrame([(i, 10) for i in ids], "page_id long, size long")
+        borders = warc.shard_borders(keys, 1000)
+        return np.bincount(np.searchsorted(borders, ids, "right") - 1)
+
+    for ids in (range(5000), [*range(4999), 10**15], [-(10**17), *range(2499), *range(10**12, 10**12 + 2500)]):
+        sizes = shards(list(ids))
+        assert 45 <= len(sizes) <= 55 and sizes.max() <= 200
+    assert list(shards([7] * 500)) == [500] and list(warc.shard_borders(spark.createDataFrame([], "page_id long, size long"), 9)) == [0]
+
+
 def test_license_notices(spark):
     rows = [(1, "text\nReleased under the MIT License.\nmore"), (2, "Licensed under the Apache License, version 2.0"), (3, "the license of the river"), (4, None), (5, "")]
     found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
