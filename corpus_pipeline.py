@@ -54,7 +54,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
+    """Apply all stages to the documents of a folder.
+
+    Stages decide by ``doc_id``, which should be unique: documents without one are left out, and
+    documents that share one are kept or dropped together.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
