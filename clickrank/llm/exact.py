@@ -48,7 +48,8 @@ def exact_duplicates(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     position = F.bitmap_bit_position("_slot")
     byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     shared = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
-    alone = F.concat(F.lit("alone "), F.coalesce(F.col("doc_id").cast("string"), F.uuid()))
+    # No other document has this slot, so it names the text.
+    alone = F.concat(F.lit("alone "), F.col("_slot").cast("string"))
     hashed = staged(
         seen.select(
             "doc_id",

@@ -60,6 +60,11 @@ def test_exact_duplicates(docs):
         assert (got[i].keep_id, got[i].group_size, got[i].kept) == (min(groups[t]), len(groups[t]), i == min(groups[t]))
 
 
+def test_different_texts_under_one_id_are_no_group(spark):
+    docs = spark.createDataFrame([(1, "one text"), (1, "another"), (None, "third"), (None, "fourth")], "doc_id long, text string")
+    assert [(r.group_size, r.kept) for r in exact.exact_duplicates(docs).collect()] == [(1, True)] * 4
+
+
 def _ascii_split(text):
     import re
 
