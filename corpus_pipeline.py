@@ -9,6 +9,7 @@ costs more than the stage it was working on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickrank.llm import decontaminate, exact, importance, packing, simhash
 from clickrank.llm.jobs import tokenizer_file
@@ -53,13 +54,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder.
+def with_unique_ids(docs: DataFrame) -> DataFrame:
+    """Documents by ids that no two of them share, since stages tell documents apart by ``doc_id``.
 
-    Stages decide by ``doc_id``, which should be unique: documents without one are left out, and
-    documents that share one are kept or dropped together.
+    Documents without an id, and all that share one, get new ids below every given one (and below
+    zero). If there are none of these, which only the ids are read for, ``docs`` is returned as it is.
     """
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    shared = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id")
+    if shared.isEmpty():
+        return docs
+    lowest = min(docs.agg(F.min("doc_id")).first()[0] or 0, 0)
+    same = docs.doc_id.eqNullSafe(shared.doc_id)
+    renamed = docs.join(shared, same, "left_semi").withColumn("doc_id", lowest - 1 - F.monotonically_increasing_id())
+    return staged(docs.join(shared, same, "left_anti").unionByName(renamed), "documents")
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents of a folder, each judged by itself whatever its id (see ``with_unique_ids``)."""
+    docs = with_unique_ids(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
