@@ -58,17 +58,18 @@ def quarantined_rows(classified: DataFrame, names: list[str]) -> DataFrame:
     return classified.where(F.col("outcome") == F.lit(QUARANTINE)).select(*cols, "reason")
 
 
-def align_train(log: DataFrame) -> DataFrame:
-    """Labelled rows in the unified layout: id -1, split ``train``."""
+def align_train(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Labelled rows in the unified layout: id -1, split ``train``; ``extra`` columns follow."""
     return log.select(
         F.lit(-1).cast("bigint").alias("id"),
         F.lit("train").alias("split"),
         *[F.col(n) for n in schemas.LOG_NAMES],
+        *extra,
     )
 
 
-def align_test(requests: DataFrame) -> DataFrame:
-    """Requests in the unified layout: split ``test``, booked once, no label."""
+def align_test(requests: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Requests in the unified layout: split ``test``, booked once, no label; ``extra`` columns follow."""
     filled = {
         "is_booking": F.lit(1).cast("int"),
         "cnt": F.lit(1).cast("int"),
@@ -78,6 +79,7 @@ def align_test(requests: DataFrame) -> DataFrame:
         F.col("id").cast("bigint").alias("id"),
         F.lit("test").alias("split"),
         *[filled[n].alias(n) if n in filled else F.col(n) for n in schemas.LOG_NAMES],
+        *extra,
     )
 
 
