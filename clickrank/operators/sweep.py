@@ -2,14 +2,13 @@
 
 Counting is shared: every log row is tagged with the periods it belongs to (its own year
 half and ``all``) and unpivoted by key, and one aggregation counts bookings and clicks per
-(period, key, value, item). Each setting then only rescales those counts by its click weight,
-so a sweep of any size costs one scan and one shuffle of the log. The tuning grid joins on
-``period``; it is a small fixed-size table that Spark broadcasts after checking its size.
+(period, key, value, item). The counts of a key value are then packed into one row, from which
+every setting's list follows by its period and click weight, so settings cost no further shuffles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickrank.config import CASCADE_KEYS, K, PERIOD_SPLIT
@@ -17,7 +16,6 @@ from clickrank.functions import lists, timeparse
 from clickrank.operators import cascade as cascade_ops
 from clickrank.operators import popularity
 from clickrank.operators.prepare import period_condition
-from clickrank.operators.popularity import valid_key
 
 
 def periods_of(ts: Column, split: str = PERIOD_SPLIT) -> Column:
@@ -51,32 +49,49 @@ def period_counts(
     return popularity.pair_counts(popularity.key_rows(tagged, keys, item, extra=["period"]), ["period"])
 
 
-def setting_models(counts: DataFrame, grid: DataFrame, k: int = K) -> DataFrame:
-    """Models per setting: ``(grid_id, key_name, key_value, items)``."""
-    scored = counts.join(grid.select("grid_id", "period", "click_weight"), "period").withColumn(
-        "relevance", popularity.relevance(F.col("bookings"), F.col("clicks"), F.col("click_weight"))
-    )
-    group = ["grid_id", "key_name", "key_value"]
-    return popularity.collapse(popularity.top_k(scored, k, group), group)
+def packed_counts(counts: DataFrame) -> DataFrame:
+    """One row per key value with all its ``pairs`` (period, item, bookings, clicks): at most one per period and item.
+
+    Any setting's lists follow from such a row by itself, without another shuffle.
+    """
+    pair = F.struct("period", "item", "bookings", "clicks")
+    return counts.groupBy("key_name", "key_value").agg(F.collect_list(pair).alias("pairs"))
 
 
-def models_for_period(counts: DataFrame, period: str, click_weight: float, k: int = K) -> DataFrame:
-    """One setting's models ``(key_name, key_value, items)`` from shared period counts."""
-    scored = counts.where(F.col("period") == F.lit(period)).withColumn(
-        "relevance", popularity.relevance(F.col("bookings"), F.col("clicks"), click_weight)
+def best_items(period: str | Column, click_weight: float | Column, k: int = K) -> Column:
+    """The ``k`` most relevant items of a period's ``pairs``, ties to the smaller item; empty without any."""
+    mine = F.filter("pairs", lambda p: p["period"] == period)
+    scored = F.transform(
+        mine,
+        lambda p: F.struct((-popularity.relevance(p["bookings"], p["clicks"], click_weight)).alias("order"), p["item"].alias("item")),
     )
-    return popularity.collapse(popularity.top_k(scored, k))
+    return F.transform(F.slice(F.array_sort(scored), 1, k), lambda s: s["item"])
+
+
+def setting_models(counts: DataFrame, settings: list[Row], k: int = K) -> DataFrame:
+    """Models of all settings side by side: ``(key_name, key_value, items)``, with a list for each setting in ``items``."""
+    lists_of_settings = F.transform(_literal(settings), lambda s: best_items(s["period"], s["click_weight"], k))
+    return packed_counts(counts).select("key_name", "key_value", lists_of_settings.alias("items"))
+
 
+def models_for_period(packed: DataFrame, period: str, click_weight: float, k: int = K) -> DataFrame:
+    """One setting's models ``(key_name, key_value, items)`` from the packed counts."""
+    return packed.select("key_name", "key_value", best_items(F.lit(period), click_weight, k).alias("items")).where(F.size("items") > 0)
 
-def grid_ids(grid: DataFrame) -> list[int]:
-    """The grid's setting ids (bounded metadata, brought to the driver once)."""
-    return sorted(r.grid_id for r in grid.select("grid_id").collect())
+
+def grid_settings(grid: DataFrame) -> list[Row]:
+    """The settings by ``grid_id`` (bounded metadata, brought to the driver once)."""
+    return sorted(grid.select("grid_id", "period", "click_weight").collect())
+
+
+def _literal(settings: list[Row]) -> Column:
+    return F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in s.asDict().items()]) for s in settings])
 
 
 def sweep_cascade(
     rows: DataFrame,
     models: DataFrame,
-    ids: list[int],
+    settings: list[Row],
     k: int = K,
     row_id: str | Column = "id",
     payload: list[str] | None = None,
@@ -84,43 +99,11 @@ def sweep_cascade(
 ) -> DataFrame:
     """Cascade lists of every row under every setting: ``grid_id``, ``_rid``, payload, ``items``.
 
-    Rows are unpivoted by key once and joined once with the stacked models of all settings;
-    one aggregation by row collects at most (keys x settings) lists per row, and each
-    setting's list is merged from them by tier order.
+    Rows are looked up once, as for a single setting, since a key value's row of ``models`` holds
+    the lists of all settings; each setting's result is merged from its own lists.
     """
-    payload = list(payload or [])
-    rid = F.col(row_id) if isinstance(row_id, str) else row_id
-    tagged = rows.select(
-        rid.alias("_rid"),
-        *[F.col(key).cast("double").alias(f"_key_{i}") for i, key in enumerate(keys, start=1)],
-        *[F.col(p) for p in payload],
-    )
-    entries = [F.struct(F.lit(0).alias("tier"), F.lit(cascade_ops.NO_MODEL).alias("key_name"),
-                        F.col("_rid").cast("double").alias("key_value"))]
-    for i, key in enumerate(keys, start=1):
-        kv = F.col(f"_key_{i}")
-        entries.append(F.struct(F.lit(i).alias("tier"), F.when(valid_key(kv), F.lit(key)).alias("key_name"),
-                                kv.alias("key_value")))
-    extra = [F.struct(*[F.col(p) for p in payload]).alias("_payload")] if payload else []
-    long = tagged.select("_rid", *extra, F.inline(F.array(*entries))).where(F.col("key_name").isNotNull())
-    if payload:
-        long = long.withColumn("_payload", F.when(F.col("tier") == 0, F.col("_payload")))
-    stacked = models.select("grid_id", "key_name", "key_value", F.col("items").alias("_items"))
-    joined = long.join(stacked, ["key_name", "key_value"], "left")
-    hit = F.when(F.col("_items").isNotNull(), F.struct("grid_id", "tier", "_items"))
-    aggs = [F.collect_list(hit).alias("hits")]
-    if payload:
-        aggs.append(F.first("_payload", ignorenulls=True).alias("_payload"))
-    grouped = joined.groupBy("_rid").agg(*aggs)
-
-    def merged(g: Column) -> Column:
-        mine = F.array_sort(F.filter("hits", lambda h: h["grid_id"] == g))
-        return lists.empty_as_null(F.slice(F.flatten(F.transform(mine, lambda h: h["_items"])), 1, k))
-
-    per_grid = F.transform(
-        F.array(*[F.lit(int(g)) for g in ids]),
-        lambda g: F.struct(g.alias("grid_id"), merged(g).alias("items")),
-    )
-    out = grouped.select("_rid", *(["_payload"] if payload else []), F.inline(per_grid))
-    cols = ["grid_id", "_rid"] + [F.col(f"_payload.{p}").alias(p) for p in payload] + ["items"]
-    return out.select(*cols)
+    tiers = cascade_ops.tier_lists(rows, models, keys, row_id, payload)
+    merged = lambda i: lists.cascade([F.col(f"tier_{t}")[i] for t in range(1, len(keys) + 1)], k)
+    per_grid = F.transform(_literal(settings), lambda s, i: F.struct(s["grid_id"].alias("grid_id"), merged(i).alias("items")))
+    found = tiers.select("_rid", *(payload or []), F.inline(per_grid))
+    return found.select("grid_id", "_rid", *(payload or []), "items")
