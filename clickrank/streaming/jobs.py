@@ -128,7 +128,8 @@ def streaming_log_ingest(
         spark, data_dir, "search_log", schemas.LOG_SCHEMA, source_dir, pattern, max_files_per_trigger
     )
     classified = prepare.classify_rows(stream)
-    _run(classified.writeStream.format("parquet").partitionBy("outcome", "is_booking"), checkpoint, output)
+    with store.unsorted_folders(spark):
+        _run(classified.writeStream.format("parquet").partitionBy("outcome", "is_booking"), checkpoint, output)
     rows = spark.read.parquet(output)
     return prepare.typed_rows(rows, schemas.LOG_NAMES)
 

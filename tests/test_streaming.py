@@ -57,9 +57,9 @@ def test_replaced_table_file_is_read_again(spark, sf001, odd_dir, tmp_path, name
     source = str(tmp_path / "in")
     os.mkdir(source)
     for other in ("search_log", "search_requests"):
-        shutil.copy(f"{sf001}/{other}.parquet", source)
+        shutil.copyfile(f"{sf001}/{other}.parquet", f"{source}/{other}.parquet")
     fn(spark, source, out_dir=f"{tmp_path}/out")
-    shutil.copy(f"{odd_dir}/{table}.parquet", source)
+    shutil.copyfile(f"{odd_dir}/{table}.parquet", f"{source}/{table}.parquet")
     again = fn(spark, source, out_dir=f"{tmp_path}/out")
     fresh = fn(spark, source, out_dir=f"{tmp_path}/fresh")
     assert normalized(again.collect()) == normalized(fresh.collect())
