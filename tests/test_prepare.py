@@ -219,3 +219,12 @@ def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
         (tmp_path / name).write_text(f"{header}\n1,2\n")
     with pytest.raises(Exception, match="header"):
         files.read_csv_typed(spark, str(tmp_path), [("n", T.IntegerType())]).collect()
+
+
+def test_distinct_columns_drops_repeats_of_whole_rows_only(spark):
+    rows = [(1, 5, None), (1, 5, None), (1, None, 5), (1, 6, None), (2, 5, None), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "a int, b int, c int")
+    got = sorted((r.a for r in ops.distinct_columns(df, ["a"]).collect()), key=str)
+    assert got == [1, 1, 1, 2, None]
+    widths = lambda d: d._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(")[1].split("), ENSURE")[0]
+    assert widths(ops.distinct_columns(df.withColumns({n: F.lit(0) + F.col("b") for n in "defg"}), ["a"])).count("#") <= 3
