@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickrank.functions import timeparse
 
 PAIR = ["user_id", "srch_destination_id"]
+COLUMNS = [*PAIR, "channel", "is_booking", "date_time"]
 
 
 def channel_attribution(log: DataFrame) -> DataFrame:
