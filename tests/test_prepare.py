@@ -228,3 +228,14 @@ def test_distinct_columns_drops_repeats_of_whole_rows_only(spark):
     assert got == [1, 1, 1, 2, None]
     widths = lambda d: d._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(")[1].split("), ENSURE")[0]
     assert widths(ops.distinct_columns(df.withColumns({n: F.lit(0) + F.col("b") for n in "defg"}), ["a"])).count("#") <= 3
+
+
+def test_only_rows_that_may_repeat_are_compared(spark):
+    # The hash passes over NULLs, so (4, None) and (None, 4) may be taken for repeats, but both must stay.
+    rows = [(1, 1), (1, 1), (2, 1), (3, 1), (4, None), (None, 4)]
+    df = spark.createDataFrame(rows, "a int, b int")
+    once, others = ops.split_repeats(df)
+    assert {(2, 1), (3, 1)} == set(map(tuple, once.collect()))
+    assert sorted(map(tuple, others.distinct().collect()), key=str) == [(1, 1), (4, None), (None, 4)]
+    once, others = ops.split_repeats(df, most=0)
+    assert once.isEmpty() and others.count() == len(rows)
