@@ -103,7 +103,7 @@ def build_unified_log(spark: SparkSession, data_dir: str, out_dir: str | None =
 def export_unified_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pipe-delimited export of the unified log in event-time order, epoch milliseconds first.
 
-    Returns the exported rows read back from the written files.
+    Returns the exported rows read back from the written files, in their order.
     """
     root = config.job_root(spark, data_dir, out_dir)
     unified = prepare.union_splits(read_log(spark, data_dir), read_requests(spark, data_dir))
@@ -117,7 +117,7 @@ def export_unified_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     schema = T.StructType(
         [T.StructField("data_time_ts", T.LongType())] + [T.StructField(n, t) for n, t in schemas.UNIFIED_COLUMNS]
     )
-    return files.read_delimited(spark, path, schema).orderBy(*order)
+    return files.read_export(spark, path, schema)
 
 
 def filter_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

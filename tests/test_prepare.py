@@ -125,6 +125,23 @@ def test_export_is_ordered_and_delimited(spark, sf001, scratch):
     assert nonnull == sorted(nonnull)
 
 
+def test_export_is_sorted_only_once(spark, scratch):
+    schema = "t string, n int"
+    rows = [(None if i % 50 == 0 else f"{i * 7919 % 1000:04d}", i) for i in range(1000)]
+    order = [F.asc_nulls_last("t"), F.col("n")]
+    df = spark.createDataFrame(rows, schema)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = files.export_delimited(df, f"{scratch}/sorted_once", order)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(store.list_files(spark, path, "part-")) > 1
+    back = files.read_export(spark, path, df.schema)
+    assert [tuple(r) for r in back.collect()] == sorted(rows, key=lambda r: (r[0] is None, r[0] or "", r[1]))
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
+
+
 def test_column_catalog(spark, sf001):
     rows = {r.column_name: r.kind for r in prepare.column_type_catalog(spark, sf001).collect()}
     assert len(rows) == 26
