@@ -8,6 +8,9 @@ every setting's list follows by its period and click weight, so settings cost no
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -58,25 +61,37 @@ def packed_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("key_name", "key_value").agg(F.collect_list(pair).alias("pairs"))
 
 
-def best_items(period: str | Column, click_weight: float | Column, k: int = K) -> Column:
-    """The ``k`` most relevant items of a period's ``pairs``, ties to the smaller item; empty without any."""
-    mine = F.filter("pairs", lambda p: p["period"] == period)
-    scored = F.transform(
-        mine,
-        lambda p: F.struct((-popularity.relevance(p["bookings"], p["clicks"], click_weight)).alias("order"), p["item"].alias("item")),
-    )
-    return F.transform(F.slice(F.array_sort(scored), 1, k), lambda s: s["item"])
+def best_items(settings: list[Row], k: int = K) -> Column:
+    """For each setting the ``k`` most relevant items of its period's ``pairs``, ties to the smaller item; empty without any.
+
+    Whole batches are sorted at once, which takes far less time than a sort for each row and setting.
+    """
+    wanted = [(s["period"], float(s["click_weight"])) for s in settings]
+
+    @F.arrow_udf("array<array<int>>")
+    def best(pairs: pa.Array) -> pa.Array:
+        row = np.repeat(np.arange(len(pairs)), pairs.value_lengths().to_numpy())
+        period, item, bookings, clicks = pairs.flatten().flatten()
+        item, bookings, clicks = (part.to_numpy() for part in (item, bookings, clicks))
+        places = {name: np.flatnonzero(pc.equal(period, name).to_numpy(zero_copy_only=False)) for name in {name for name, _ in wanted}}
+        found = []
+        for number, (name, weight) in enumerate(wanted):
+            at = places[name]
+            at = at[np.lexsort((item[at], -(bookings[at] + weight * clicks[at]), row[at]))]
+            first = np.searchsorted(row[at], row[at])
+            at = at[np.arange(len(at)) - first < k]
+            found.append((row[at] * len(wanted) + number, item[at]))
+        owner, items = (np.concatenate(part) for part in zip(*found))
+        ends = np.append(0, np.bincount(owner, minlength=len(pairs) * len(wanted)).cumsum()).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(items[np.argsort(owner, kind="stable")], pa.int32()))
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(pairs) + 1, dtype=np.int32) * len(wanted)), lists)
+
+    return best("pairs")
 
 
 def setting_models(counts: DataFrame, settings: list[Row], k: int = K) -> DataFrame:
     """Models of all settings side by side: ``(key_name, key_value, items)``, with a list for each setting in ``items``."""
-    lists_of_settings = F.transform(_literal(settings), lambda s: best_items(s["period"], s["click_weight"], k))
-    return packed_counts(counts).select("key_name", "key_value", lists_of_settings.alias("items"))
-
-
-def models_for_period(packed: DataFrame, period: str, click_weight: float, k: int = K) -> DataFrame:
-    """One setting's models ``(key_name, key_value, items)`` from the packed counts."""
-    return packed.select("key_name", "key_value", best_items(F.lit(period), click_weight, k).alias("items")).where(F.size("items") > 0)
+    return packed_counts(counts).select("key_name", "key_value", best_items(settings, k).alias("items"))
 
 
 def grid_settings(grid: DataFrame) -> list[Row]:
